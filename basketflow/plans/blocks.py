@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.functions.network import MATCH_NETWORK_SQL, MAX_IP, number_to_ip, register_match_network
+from basketflow.functions.network import MAX_IP, number_to_ip, register_match_network
 from basketflow.operators import geo
 from basketflow.operators import ranges as R
+from basketflow.plans import sql_views as V
 from basketflow.sources import tables
 
 
@@ -148,17 +149,73 @@ def sql_match_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("ip", "network", F.expr("match_network(ip, network)").alias("matches"))
 
 
-__all__ = [
-    "MATCH_NETWORK_SQL",
-    "address_space_gaps",
-    "block_nesting_depth",
-    "country_address_ranges",
-    "invalid_networks",
-    "located_blocks",
-    "network_countries",
-    "overlapping_blocks",
-    "sql_match_network",
-    "unknown_place_blocks",
-    "wide_networks",
-    "with_network_range",
-]
+
+
+# --- DuckDB statements of the results above (run by the test suite) ---------------------
+
+WITH_NETWORK_RANGE_SQL = f"WITH {V.BLOCK_RANGES_CTE} SELECT * FROM block_ranges"
+
+LOCATED_BLOCKS_SQL = "SELECT * FROM geo_blocks WHERE geoname_id IS NOT NULL"
+
+WIDE_NETWORKS_SQL = f"""WITH {V.BLOCK_RANGES_CTE}
+SELECT network, geoname_id, prefix_len, ip_hi - ip_lo + 1 AS addresses FROM valid_ranges WHERE prefix_len < 8"""
+
+NETWORK_COUNTRIES_SQL = """
+SELECT b.network, b.geoname_id, p.country_name, p.continent_name
+FROM geo_blocks b JOIN geo_places p ON b.geoname_id = p.geoname_id"""
+
+INVALID_NETWORKS_SQL = f"WITH {V.BLOCK_RANGES_CTE} SELECT network, geoname_id FROM block_ranges WHERE prefix_len IS NULL"
+
+UNKNOWN_PLACE_BLOCKS_SQL = """
+SELECT network, geoname_id, registered_country_geoname_id FROM geo_blocks b
+WHERE geoname_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM geo_places p WHERE p.geoname_id = b.geoname_id)"""
+
+_CONTAINS = f"""WITH {V.BLOCK_RANGES_CTE},
+pairs AS (
+  SELECT o.network AS outer_network, i.network AS inner_network, o.prefix_len AS outer_prefix_len,
+         i.prefix_len AS inner_prefix_len, o.geoname_id AS outer_geoname_id, i.geoname_id AS inner_geoname_id
+  FROM valid_ranges o JOIN valid_ranges i
+    ON o.ip_lo <= i.ip_lo AND o.ip_hi >= i.ip_hi AND o.network <> i.network)"""
+
+OVERLAPPING_BLOCKS_SQL = f"""{_CONTAINS}
+SELECT * FROM pairs WHERE outer_prefix_len < inner_prefix_len OR outer_network < inner_network"""
+
+BLOCK_NESTING_DEPTH_SQL = f"""{_CONTAINS},
+d AS (SELECT inner_network, count(*) AS depth,
+             arg_min(outer_network, (-outer_prefix_len, outer_network)) AS parent_network
+      FROM pairs GROUP BY 1)
+SELECT v.network, v.prefix_len, CAST(coalesce(d.depth, 0) AS INTEGER) AS depth, d.parent_network
+FROM valid_ranges v LEFT JOIN d ON v.network = d.inner_network"""
+
+ADDRESS_SPACE_GAPS_SQL = f"""WITH {V.BLOCK_RANGES_CTE},
+s AS (SELECT ip_lo, ip_hi, max(ip_hi) OVER (ORDER BY ip_lo, ip_hi ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_hi
+      FROM valid_ranges),
+g AS (SELECT coalesce(prev_hi, -1) + 1 AS gap_start, ip_lo - 1 AS gap_end FROM s WHERE ip_lo > coalesce(prev_hi, -1) + 1
+      UNION ALL
+      SELECT coalesce(max(ip_hi), -1) + 1, 4294967295 FROM valid_ranges HAVING coalesce(max(ip_hi), -1) < 4294967295)
+SELECT gap_start, gap_end, gap_end - gap_start + 1 AS addresses FROM g"""
+
+COUNTRY_ADDRESS_RANGES_SQL = f"""WITH {V.BLOCK_RANGES_CTE},{V.NAMED_BLOCKS_CTE},
+edges AS (SELECT ip_lo AS b FROM named_blocks UNION SELECT ip_hi + 1 FROM named_blocks WHERE ip_hi < 4294967295
+          UNION SELECT 0),
+pieces AS (SELECT b AS s, coalesce(lead(b) OVER (ORDER BY b) - 1, 4294967295) AS e FROM edges),
+won AS (SELECT s, e, arg_min(nb.country_name, (-nb.prefix_len, nb.country_name)) AS country_name
+        FROM pieces JOIN named_blocks nb ON pieces.s BETWEEN nb.ip_lo AND nb.ip_hi GROUP BY s, e),
+flagged AS (SELECT *, CASE WHEN lag(e) OVER (ORDER BY s) + 1 = s
+                            AND lag(country_name) OVER (ORDER BY s) = country_name THEN 0 ELSE 1 END AS brk FROM won),
+runs AS (SELECT *, sum(brk) OVER (ORDER BY s) AS run FROM flagged)
+SELECT min(s) AS range_start, max(e) AS range_end, any_value(country_name) AS country_name,
+       max(e) - min(s) + 1 AS addresses
+FROM runs GROUP BY run"""
+
+SQL_MATCH_NETWORK_SQL = f"""WITH {V.BLOCK_RANGES_CTE},
+probes AS (
+  SELECT DISTINCT network, ip_lo, ip_hi, unnest(CASE WHEN prefix_len IS NULL THEN [NULL]
+                                       WHEN ip_hi = 4294967295 THEN [ip_lo, ip_hi] ELSE [ip_lo, ip_hi, ip_hi + 1] END) AS n
+  FROM block_ranges),
+named AS (
+  SELECT DISTINCT network, ip_lo, ip_hi, n,
+         CASE WHEN n IS NULL THEN '10.0.0.1'
+              ELSE concat_ws('.', n >> 24, (n >> 16) & 255, (n >> 8) & 255, n & 255) END AS ip
+  FROM probes)
+SELECT DISTINCT ip, network, CASE WHEN ip_lo IS NULL THEN NULL ELSE n BETWEEN ip_lo AND ip_hi END AS matches FROM named"""

@@ -15,6 +15,7 @@ from basketflow.functions import escaping
 from basketflow.functions.values import TOTAL_TYPE, day_tag, seconds_between
 from basketflow.session import new_work_dir
 from basketflow.sources import event_log as ev
+from basketflow.plans import sql_views as V
 from basketflow.sources import tables
 
 
@@ -217,3 +218,56 @@ def parse_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.where(
         (F.size("differing_fields") > 0) | ~F.col("strict_accepted") | ~F.col("stripped_accepted")
     )
+
+
+# --- DuckDB statements of the results above (run by the test suite) ---------------------
+
+_PCOLS = "product_name, product_price, purchase_date, product_category, client_ip, date_tag"
+
+SCAN_EVENT_LOG_SQL = f"SELECT value, {V.LANDING_DAY_SQL} AS date_tag FROM event_lines"
+
+READ_PURCHASES_SQL = f"{V.PARSED_WITH} SELECT {_PCOLS}, reject_reason FROM parsed"
+
+DROP_MALFORMED_SQL = f"{V.PARSED_WITH} SELECT {_PCOLS} FROM valid_lines"
+
+REJECTED_ROWS_SQL = f"{V.PARSED_WITH} SELECT value, file_path, date_tag, reject_reason FROM parsed WHERE reject_reason IS NOT NULL"
+
+STRIP_ESCAPED_COMMAS_SQL = r"SELECT replace(value, '\,', '') AS value, file_path FROM event_lines"
+
+COUNT_PURCHASES_SQL = f"{V.PARSED_WITH} SELECT count(*) AS purchases FROM valid_lines"
+
+REJECTS_BY_REASON_PER_DAY_SQL = f"""{V.PARSED_WITH},
+c AS (SELECT date_tag, reject_reason, count(*) AS lines FROM parsed GROUP BY 1, 2)
+SELECT * FROM (SELECT date_tag, reject_reason, lines, lines / sum(lines) OVER (PARTITION BY date_tag) AS share FROM c)
+WHERE reject_reason IS NOT NULL"""
+
+EVENT_FILE_STATS_SQL = f"""{V.PARSED_WITH},
+r AS (SELECT file_path, count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected,
+             count(*) FILTER (WHERE reject_reason IS NULL) AS valid FROM parsed GROUP BY 1)
+SELECT e.file_path, {V.LANDING_DAY_SQL.replace('file_path', 'e.file_path')} AS date_tag, count(*) AS lines,
+       count(*) FILTER (WHERE value = '') AS empty_lines, coalesce(any_value(r.rejected), 0) AS rejected,
+       coalesce(any_value(r.valid), 0) AS valid, min(ingest_time) AS first_ingest, max(ingest_time) AS last_ingest
+FROM event_lines e LEFT JOIN r ON e.file_path = r.file_path GROUP BY e.file_path"""
+
+REDELIVERED_LINES_SQL = """
+SELECT value, count(DISTINCT file_path) AS files, count(*) AS copies, min(ingest_time) AS first_ingest,
+       max(ingest_time) AS last_ingest
+FROM event_lines WHERE value <> '' GROUP BY value HAVING count(DISTINCT file_path) >= 2"""
+
+LATE_PURCHASES_SQL = f"""{V.PARSED_WITH}
+SELECT * FROM (SELECT {_PCOLS}, CAST(date_diff('day', CAST(purchase_date AS DATE), CAST(date_tag AS DATE)) AS INTEGER) AS days_late
+               FROM valid_lines) WHERE days_late > 5"""
+
+LANDING_DAY_MISMATCH_SQL = f"""{V.PARSED_WITH},
+d AS (SELECT date_tag, strftime(purchase_date, '%Y-%m-%d') AS day FROM valid_lines)
+SELECT date_tag, count(*) AS purchases, count(*) FILTER (WHERE day = date_tag) AS same_day,
+       count(*) FILTER (WHERE day < date_tag) AS earlier, count(*) FILTER (WHERE day > date_tag) AS later
+FROM d GROUP BY 1"""
+
+FIT_GENERATOR_PARAMETERS_SQL = f"""{V.PARSED_WITH},
+d AS (SELECT product_category, product_name, CAST(product_price AS DOUBLE) AS price,
+             CAST(hour(purchase_date) * 3600 + minute(purchase_date) * 60 + second(purchase_date) AS DOUBLE) AS tod
+      FROM valid_lines)
+SELECT product_category, count(*) AS purchases, count(DISTINCT product_name) AS products,
+       avg(price) AS price_mean, stddev_pop(price) AS price_stddev, avg(tod) AS time_mean_s, stddev_pop(tod) AS time_stddev_s
+FROM d GROUP BY 1"""

@@ -18,6 +18,7 @@ from basketflow.functions.values import TOTAL_TYPE, day_dir, day_tag, price_cent
 from basketflow.operators import geo
 from basketflow.operators.intervals import interval_summary
 from basketflow.operators.topn import top_n, top_n_per_group
+from basketflow.plans import sql_views as V
 from basketflow.sources import tables
 
 PURCHASE_COLUMNS = ["product_name", "product_price", "purchase_date", "product_category", "client_ip", "date_tag"]
@@ -383,3 +384,157 @@ def approx_top_products(spark: SparkSession, data_dir: str, support: float = 0.0
     counts = _purchases(spark, data_dir).groupBy("product_name").agg(F.count(F.lit(1)).alias("est_count"))
     total = counts.agg(F.sum("est_count")).scalar()
     return counts.where(F.col("est_count") >= total * F.lit(support))
+
+
+# --- DuckDB statements of the results above (run by the test suite) ---------------------
+
+_COLS = "product_name, product_price, purchase_date, product_category, client_ip, date_tag"
+
+WITH_IP_NUMBER_SQL = f"SELECT *, {V.ip_number_sql('client_ip')} AS ip_number FROM purchase_records"
+
+WITH_PRICE_CENTS_SQL = """
+SELECT *, CAST(product_price * 100 AS BIGINT) AS price_cents,
+       CAST(CAST(product_price * 100 AS BIGINT) / 100 AS DECIMAL(18,2)) AS price_back
+FROM purchase_records"""
+
+WITH_DATE_TAG_SQL = """
+SELECT *, strftime(purchase_date, '%Y-%m-%d') AS purchase_day, strftime(purchase_date, '%Y/%m/%d') AS purchase_dir
+FROM purchase_records"""
+
+FILTER_BY_NETWORK_SQL = f"""
+SELECT {_COLS} FROM purchase_records
+WHERE {V.ip_number_sql('client_ip')} BETWEEN 1681915904 AND 1686110207"""
+
+COUNT_BY_SQL = f"""WITH {V.PURCHASES_CTE}
+SELECT product_category, count(*) AS purchase_count FROM purchases GROUP BY product_category"""
+
+TOP_CATEGORIES_SQL = f"""WITH {V.PURCHASES_CTE}
+SELECT product_category, count(*) AS purchase_count FROM purchases GROUP BY 1
+ORDER BY purchase_count DESC, product_category LIMIT 10"""
+
+TOP_PRODUCTS_SQL = f"""WITH {V.PURCHASES_CTE}
+SELECT product_name, count(*) AS purchase_count FROM purchases GROUP BY 1
+ORDER BY purchase_count DESC, product_name LIMIT 10"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""WITH {V.PURCHASES_CTE},
+c AS (SELECT product_category, product_name, count(*) AS purchase_count FROM purchases GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY product_category ORDER BY purchase_count DESC, product_name) AS INTEGER) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 10"""
+
+TOP_CATEGORIES_PER_DAY_SQL = f"""WITH {V.PURCHASES_CTE},
+c AS (SELECT date_tag, product_category, count(*) AS purchase_count FROM purchases GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY date_tag ORDER BY purchase_count DESC, product_category) AS INTEGER) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 10"""
+
+TOP_CLIENT_IPS_SQL = f"""WITH {V.PURCHASES_CTE}
+SELECT client_ip, count(*) AS purchases, CAST(sum(product_price) AS DECIMAL(28,2)) AS spent_total
+FROM purchases GROUP BY 1 ORDER BY purchases DESC, client_ip LIMIT 10"""
+
+DAILY_PURCHASE_COUNTS_SQL = f"""WITH {V.PURCHASES_CTE}
+SELECT strftime(purchase_date, '%Y-%m-%d') AS purchase_day, count(*) AS purchases,
+       CAST(sum(product_price) AS DECIMAL(28,2)) AS spent_total, count(DISTINCT client_ip) AS clients
+FROM purchases GROUP BY 1"""
+
+HOURLY_PURCHASE_PROFILE_SQL = f"""WITH {V.PURCHASES_CTE}
+SELECT CAST(hour(purchase_date) AS INTEGER) AS hour, count(*) AS purchases,
+       count(*) / sum(count(*)) OVER () AS share
+FROM purchases GROUP BY 1"""
+
+PRICE_HISTOGRAM_SQL = f"""WITH {V.PURCHASES_CTE}
+SELECT CAST(floor(product_price / 10) * 10 AS DECIMAL(18,2)) AS band_lo, count(*) AS purchases,
+       CAST(sum(product_price) AS DECIMAL(28,2)) AS spent_total
+FROM purchases GROUP BY 1"""
+
+CATALOG_COVERAGE_SQL = f"""WITH {V.PURCHASES_CTE},
+sold AS (SELECT product_category, product_name, count(*) AS n FROM purchases GROUP BY 1, 2),
+cat AS (SELECT DISTINCT product_category, product_name FROM product_catalog)
+SELECT coalesce(cat.product_category, sold.product_category) AS product_category,
+       coalesce(cat.product_name, sold.product_name) AS product_name,
+       cat.product_name IS NOT NULL AS in_catalog, coalesce(sold.n, 0) AS purchases
+FROM sold FULL OUTER JOIN cat
+  ON sold.product_category IS NOT DISTINCT FROM cat.product_category
+ AND sold.product_name IS NOT DISTINCT FROM cat.product_name"""
+
+CATEGORY_CASE_VARIANTS_SQL = r"""
+WITH rec AS (SELECT product_category, count(*) AS purchases FROM purchase_records
+             WHERE product_category IS NOT NULL GROUP BY 1),
+cat AS (SELECT DISTINCT product_category FROM product_catalog),
+sp AS (SELECT coalesce(rec.product_category, cat.product_category) AS product_category,
+              cat.product_category IS NOT NULL AS in_catalog, coalesce(rec.purchases, 0) AS purchases
+       FROM rec FULL OUTER JOIN cat ON rec.product_category = cat.product_category),
+f AS (SELECT *, lower(regexp_replace(product_category, '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')) AS folded FROM sp)
+SELECT product_category, folded, in_catalog, purchases FROM f
+WHERE folded IN (SELECT folded FROM f GROUP BY folded HAVING count(*) >= 2)"""
+
+CIDR_JOIN_SQL = f"""WITH {V.BLOCK_RANGES_CTE}
+SELECT pr.product_name, pr.product_price, pr.purchase_date, pr.product_category, pr.client_ip, pr.date_tag,
+       v.network, v.geoname_id, v.prefix_len
+FROM (SELECT *, {V.ip_number_sql('client_ip')} AS ip FROM purchase_records) pr
+JOIN valid_ranges v ON pr.ip BETWEEN v.ip_lo AND v.ip_hi"""
+
+RESOLVED_PURCHASES_SQL = f"""{V.COUNTRY_MATCHES_WITH}
+SELECT country_name, product_price FROM matches"""
+
+SPEND_BY_COUNTRY_SQL = f"""{V.COUNTRY_MATCHES_WITH}
+SELECT country_name, CAST(sum(product_price) AS DECIMAL(28,2)) AS spent_total, count(*) AS purchases
+FROM matches GROUP BY 1"""
+
+TOP_COUNTRIES_SQL = f"""{V.COUNTRY_MATCHES_WITH}
+SELECT country_name, CAST(sum(product_price) AS DECIMAL(28,2)) AS spent_total
+FROM matches GROUP BY 1 ORDER BY spent_total DESC, country_name LIMIT 10"""
+
+TOP_COUNTRIES_BY_PURCHASE_COUNT_SQL = f"""{V.COUNTRY_MATCHES_WITH}
+SELECT country_name, count(*) AS purchase_count
+FROM matches GROUP BY 1 ORDER BY purchase_count DESC, country_name LIMIT 10"""
+
+SPEND_BY_CONTINENT_SQL = f"""{V.COUNTRY_MATCHES_WITH}
+SELECT continent_name, CAST(sum(product_price) AS DECIMAL(28,2)) AS spent_total, count(*) AS purchases
+FROM matches GROUP BY 1"""
+
+SPEND_BY_COUNTRY_PER_DAY_SQL = f"""{V.COUNTRY_MATCHES_WITH}
+SELECT country_name, strftime(purchase_date, '%Y-%m-%d') AS purchase_day,
+       CAST(sum(product_price) AS DECIMAL(28,2)) AS spent_total, count(*) AS purchases
+FROM matches GROUP BY 1, 2"""
+
+TOP_CATEGORIES_PER_COUNTRY_SQL = f"""{V.COUNTRY_MATCHES_WITH},
+c AS (SELECT country_name, product_category, count(*) AS purchase_count FROM matches GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY country_name ORDER BY purchase_count DESC, product_category) AS INTEGER) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 3"""
+
+PROXY_PURCHASES_SQL = f"""WITH {V.BLOCK_RANGES_CTE},{V.PURCHASES_CTE}
+SELECT v.network, v.is_anonymous_proxy, v.is_satellite_provider, count(*) AS purchases,
+       CAST(sum(pu.product_price) AS DECIMAL(28,2)) AS spent_total
+FROM purchases pu JOIN valid_ranges v ON pu.ip BETWEEN v.ip_lo AND v.ip_hi
+WHERE v.is_anonymous_proxy = 1 OR v.is_satellite_provider = 1
+GROUP BY 1, 2, 3"""
+
+_LONGEST_PREFIX = f"""WITH {V.BLOCK_RANGES_CTE},{V.NAMED_BLOCKS_CTE},
+pr AS (SELECT *, {V.ip_number_sql('client_ip')} AS ip, row_number() OVER () AS rid FROM purchase_records),
+best AS (SELECT pr.rid, arg_min(nb.country_name, (-nb.prefix_len, nb.country_name)) AS country_name
+         FROM pr JOIN named_blocks nb ON pr.ip BETWEEN nb.ip_lo AND nb.ip_hi GROUP BY pr.rid)"""
+
+LOOKUP_COUNTRY_SQL = f"""{_LONGEST_PREFIX}
+SELECT {_COLS}, best.country_name FROM pr LEFT JOIN best USING (rid)"""
+
+TOP_COUNTRIES_LONGEST_PREFIX_SQL = f"""{_LONGEST_PREFIX}
+SELECT best.country_name, CAST(sum(product_price) AS DECIMAL(28,2)) AS spent_total
+FROM pr JOIN best USING (rid)
+WHERE product_price IS NOT NULL AND purchase_date IS NOT NULL AND product_category IS NOT NULL AND client_ip IS NOT NULL
+GROUP BY 1 ORDER BY spent_total DESC, country_name LIMIT 10"""
+
+UNLOCATED_PURCHASES_SQL = f"""WITH {V.BLOCK_RANGES_CTE},{V.PURCHASES_CTE},
+pp AS (SELECT *, row_number() OVER () AS rid FROM purchases),
+facts AS (
+  SELECT pp.rid, bool_or(v.geoname_id IS NOT NULL) AS has_id, bool_or(g.geoname_id IS NOT NULL) AS has_known,
+         bool_or(coalesce(g.country_name <> '', false)) AS has_name
+  FROM pp JOIN valid_ranges v ON pp.ip BETWEEN v.ip_lo AND v.ip_hi
+  LEFT JOIN geo_places g ON v.geoname_id = g.geoname_id
+  GROUP BY pp.rid),
+r AS (
+  SELECT pp.product_price,
+         CASE WHEN pp.ip IS NULL THEN 'invalid_address' WHEN facts.rid IS NULL THEN 'no_block'
+              WHEN NOT has_id THEN 'no_place_id' WHEN NOT has_known THEN 'unknown_place'
+              WHEN NOT has_name THEN 'no_country_name' END AS reason
+  FROM pp LEFT JOIN facts USING (rid))
+SELECT reason, count(*) AS purchases, CAST(sum(product_price) AS DECIMAL(28,2)) AS spent_total
+FROM r WHERE reason IS NOT NULL GROUP BY 1"""
