@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 # One field followed by its separator: runs of plain characters or escape pairs.
 # Possessive quantifiers keep the match linear on long fields.
 FIELD_RE = r"(?s)((?:[^,\\]++|\\.)*+),"
-# A line ending in an odd run of backslashes: the last one escapes nothing.
-LONE_TRAILING_BACKSLASH_RE = r"(?s)(?<!\\)(?:\\\\)*+\\\z"
 NULL_MARKER = "\\N"
 
 
@@ -25,7 +23,10 @@ def _col(c: str | Column) -> Column:
 
 
 def has_lone_trailing_backslash(line: str | Column) -> Column:
-    return _col(line).rlike(LONE_TRAILING_BACKSLASH_RE)
+    """TRUE when the line ends in an odd run of backslashes (counted without a regex)."""
+    line = _col(line)
+    trailing = F.length(line) - F.length(F.rtrim(line, F.lit("\\")))
+    return trailing % 2 == 1
 
 
 def split_escaped(line: str | Column) -> Column:
@@ -36,14 +37,15 @@ def split_escaped(line: str | Column) -> Column:
     """
     line = _col(line)
     body = F.when(has_lone_trailing_backslash(line), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
-    return F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(FIELD_RE), 1)
+    escaped = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(FIELD_RE), 1)
+    # Lines without a backslash (nearly all) split on every comma, without a regex.
+    return F.when(F.instr(line, "\\") > 0, escaped).otherwise(F.split(line, ",", -1))
 
 
 def unescape_field(raw: Column) -> Column:
     """Text of a raw field: ``\\N`` is NULL, every ``\\x`` becomes ``x``."""
-    return F.when(raw == F.lit(NULL_MARKER), F.lit(None).cast("string")).otherwise(
-        F.regexp_replace(raw, r"(?s)\\(.)", "$1")
-    )
+    unescaped = F.when(F.instr(raw, "\\") > 0, F.regexp_replace(raw, r"(?s)\\(.)", "$1")).otherwise(raw)
+    return F.when(raw == F.lit(NULL_MARKER), F.lit(None).cast("string")).otherwise(unescaped)
 
 
 def escape_field(text: str | Column) -> Column:

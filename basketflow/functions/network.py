@@ -7,8 +7,8 @@ an address with an optional ``/len`` (0 to 32, absent means 32). Host bits set
 in the base are ignored. Everything else is invalid and gives NULL: nothing is
 ever resolved by name, and nothing raises.
 
-All expressions are native Spark SQL (regex guard, ``split_part``, shifts), so
-they stay inside whole-stage code generation.
+All expressions are native Spark SQL (string checks, ``split_part``, shifts),
+so they stay inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -34,10 +34,26 @@ def _octets_to_number(text: Column) -> Column:
     return parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
 
 
+def is_ipv4(ip: str | Column) -> Column:
+    """TRUE for exactly four dot-separated octets of 1-3 ASCII digits, each at most 255.
+
+    Same rule as ``IPV4_RE``, checked with string functions (several times
+    faster than the regex on the per-purchase path).
+    """
+    ip = _col(ip)
+    dots = F.length(ip) - F.length(F.replace(ip, F.lit("."), F.lit("")))
+    ok = dots == 3
+    for i in (1, 2, 3, 4):
+        part = F.split_part(ip, F.lit("."), F.lit(i))
+        ok = ok & F.length(part).between(1, 3) & (F.translate(part, "0123456789", "") == "")
+        ok = ok & (part.try_cast("int") <= 255)
+    return F.coalesce(ok, F.lit(False))
+
+
 def ip_number(ip: str | Column) -> Column:
     """Unsigned 32-bit number of a dotted IPv4 text, NULL when not valid."""
     ip = _col(ip)
-    return F.when(ip.rlike(IPV4_RE), _octets_to_number(ip)).cast("bigint")
+    return F.when(is_ipv4(ip), _octets_to_number(ip)).cast("bigint")
 
 
 def network_prefix_len(network: str | Column) -> Column:

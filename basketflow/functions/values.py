@@ -12,37 +12,61 @@ from pyspark.sql import functions as F
 
 PRICE_TYPE = "decimal(18,2)"
 TOTAL_TYPE = "decimal(28,2)"
-PRICE_RE = r"^[0-9]+(?:\.[0-9]+)?\z"
-TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_price_text(text: str | Column) -> Column:
-    """TRUE when the text is digits with an optional fraction, e.g. ``99.5``."""
-    return F.coalesce(_col(text).rlike(PRICE_RE), F.lit(False))
+_DIGITS = "0123456789"
 
 
-def price_from_text(text: str | Column) -> Column:
-    """DECIMAL(18,2) of a price text, truncated toward zero to cents; NULL if not a price."""
+def is_price_text(text: str | Column) -> Column:
+    """TRUE when the text is digits with an optional fraction, e.g. ``99.5`` (``[0-9]+(\\.[0-9]+)?``).
+
+    Checked with character translation rather than a regex: stripping the
+    digits must leave nothing or one point, and the text must not start or end
+    with the point.
+    """
+    text = _col(text)
+    rest = F.translate(text, _DIGITS, "")
+    ok = (
+        (F.length(text) > 0)
+        & ((rest == "") | (rest == "."))
+        & (F.left(text, F.lit(1)) != ".")
+        & (F.right(text, F.lit(1)) != ".")
+    )
+    return F.coalesce(ok, F.lit(False))
+
+
+def price_digits(text: str | Column) -> Column:
+    """DECIMAL(18,2) of a text already known to be a price, truncated toward zero to cents."""
     text = _col(text)
     whole = F.split_part(text, F.lit("."), F.lit(1))
     cents = F.rpad(F.split_part(text, F.lit("."), F.lit(2)), 2, "0")
-    return F.when(is_price_text(text), F.concat(whole, F.lit("."), cents).try_cast(PRICE_TYPE))
+    return F.concat(whole, F.lit("."), cents).try_cast(PRICE_TYPE)
+
+
+def price_from_text(text: str | Column) -> Column:
+    """DECIMAL(18,2) of a price text, truncated toward zero to cents; NULL if not a price."""
+    return F.when(is_price_text(text), price_digits(text))
 
 
 def is_time_text(text: str | Column) -> Column:
     """TRUE when the text is exactly ``yyyy-MM-dd HH:mm:ss`` and names a real time."""
+    return F.coalesce(time_from_text(text).isNotNull(), F.lit(False))
+
+
+def has_time_shape(text: str | Column) -> Column:
+    """TRUE when the text is ``dddd-dd-dd dd:dd:dd`` with ASCII digits (no regex)."""
     text = _col(text)
-    return F.coalesce(text.rlike(TIME_RE) & text.try_cast("timestamp_ntz").isNotNull(), F.lit(False))
+    return (F.length(text) == 19) & (F.translate(text, _DIGITS, "0000000000") == "0000-00-00 00:00:00")
 
 
 def time_from_text(text: str | Column) -> Column:
-    """TIMESTAMP_NTZ of an exact ``yyyy-MM-dd HH:mm:ss`` text, else NULL."""
+    """TIMESTAMP_NTZ of an exact ``yyyy-MM-dd HH:mm:ss`` text naming a real time, else NULL."""
     text = _col(text)
-    return F.when(text.rlike(TIME_RE), text.try_cast("timestamp_ntz"))
+    return F.when(has_time_shape(text), text.try_cast("timestamp_ntz"))
 
 
 def price_text(price: str | Column) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.network import ip_number, network_range
+from basketflow.functions.once import with_columns_once
 from basketflow.operators import ranges as R
 
 BLOCK_COLUMNS = [
@@ -33,9 +34,8 @@ BLOCK_COLUMNS = [
 
 def with_network_range(blocks: DataFrame, network: str = "network") -> DataFrame:
     """Adds ``prefix_len``, ``ip_lo`` and ``ip_hi`` (NULL for an invalid network)."""
-    return blocks.withColumn("_r", network_range(network)).select(
-        *[c for c in blocks.columns], "_r.prefix_len", "_r.ip_lo", "_r.ip_hi"
-    )
+    parsed = with_columns_once(blocks, {"_r": network_range(network)})
+    return parsed.select(*blocks.columns, "_r.prefix_len", "_r.ip_lo", "_r.ip_hi")
 
 
 def valid_blocks(blocks: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def country_blocks(
 
 
 def with_ip(purchases: DataFrame, ip_column: str = "client_ip", out: str = "_ip") -> DataFrame:
-    return purchases.withColumn(out, ip_number(ip_column))
+    """Adds the address number of ``ip_column``, parsed once per row."""
+    return with_columns_once(purchases, {out: ip_number(ip_column)})
 
 
 def valid_purchases(purchases: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.functions import escaping
-from basketflow.functions.values import is_price_text, is_time_text, price_from_text, time_from_text
+from basketflow.functions.once import with_columns_once
+from basketflow.functions.values import is_price_text, price_digits, time_from_text
 
 PURCHASE_COLUMNS = ["product_name", "product_price", "purchase_date", "product_category", "client_ip"]
 FIELD_COUNT = "field_count"
@@ -81,40 +82,51 @@ def with_parsed(lines: DataFrame, value: str = "value", prefix: str = "") -> Dat
 
     New columns (each name preceded by ``prefix``): the five purchase columns
     and ``reject_reason``. Existing columns are kept; no row is dropped. The
-    line is split once; each field is then unescaped and checked.
+    line is split once; each field is then unescaped and checked once, however
+    many later filters or columns use it.
     """
-    temp = [f"_{prefix}f", f"_{prefix}lone", f"_{prefix}n", f"_{prefix}price", f"_{prefix}time"]
-    f_col, lone_col, n_col, price_col, time_col = temp
-    split = lines.select(
-        "*",
-        escaping.split_escaped(value).alias(f_col),
-        escaping.has_lone_trailing_backslash(value).alias(lone_col),
+    f_col, lone_col, n_col, price_col, time_col = (
+        f"_{prefix}f", f"_{prefix}lone", f"_{prefix}n", f"_{prefix}price", f"_{prefix}time"
+    )
+    split = with_columns_once(
+        lines,
+        {f_col: escaping.split_escaped(value), lone_col: escaping.has_lone_trailing_backslash(value)},
     )
     name, price_txt, time_txt, category, ip = [escaping.unescape_field(F.get(F.col(f_col), i)) for i in range(5)]
-    fields = split.select(
-        *[c for c in split.columns if c != f_col],
-        F.size(f_col).alias(n_col),
-        name.alias(f"{prefix}product_name"),
-        price_txt.alias(price_col),
-        time_txt.alias(time_col),
-        category.alias(f"{prefix}product_category"),
-        ip.alias(f"{prefix}client_ip"),
+    fields = with_columns_once(
+        split,
+        {
+            n_col: F.size(f_col),
+            f"{prefix}product_name": name,
+            price_col: price_txt,
+            time_col: time_txt,
+            f"{prefix}product_category": category,
+            f"{prefix}client_ip": ip,
+        },
     )
+    pok_col, ts_col = f"_{prefix}pok", f"_{prefix}ts"
+    checked = with_columns_once(fields, {pok_col: is_price_text(price_col), ts_col: time_from_text(time_col)})
     reason = (
         F.when(F.col(lone_col) | (F.col(n_col) != 5), F.lit(FIELD_COUNT))
-        .when(~is_price_text(price_col), F.lit(BAD_PRICE))
-        .when(~is_time_text(time_col), F.lit(BAD_DATE))
+        .when(~F.col(pok_col), F.lit(BAD_PRICE))
+        .when(F.col(ts_col).isNull(), F.lit(BAD_DATE))
     )
-    kept = [c for c in fields.columns if c not in temp and not c.startswith(f"{prefix}product_") and c != f"{prefix}client_ip"]
-    return fields.select(
-        *kept,
-        F.col(f"{prefix}product_name"),
-        price_from_text(price_col).alias(f"{prefix}product_price"),
-        time_from_text(time_col).alias(f"{prefix}purchase_date"),
-        F.col(f"{prefix}product_category"),
-        F.col(f"{prefix}client_ip"),
+    typed = checked.select(
+        "*",
+        F.when(F.col(pok_col), price_digits(price_col)).alias(f"{prefix}product_price"),
+        F.col(ts_col).alias(f"{prefix}purchase_date"),
         reason.cast("string").alias(f"{prefix}reject_reason"),
     )
+    added = {f"{prefix}{c}" for c in [*PURCHASE_COLUMNS, "reject_reason"]}
+    return typed.select(
+        *[c for c in lines.columns if c not in added],
+        f"{prefix}product_name",
+        f"{prefix}product_price",
+        f"{prefix}purchase_date",
+        f"{prefix}product_category",
+        f"{prefix}client_ip",
+        f"{prefix}reject_reason",
+    )
 
 
 def parse_event_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
