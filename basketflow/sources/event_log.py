@@ -32,21 +32,27 @@ _DAY_DIR_RE = r"/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]*\z"
 _DAY_KEY_RE = r"/date_tag=([^/]*)/[^/]*\z"
 
 
+def _path_part(fp: Column, from_end: int) -> Column:
+    """The path component ``from_end`` places before the last one (1 = the file's directory)."""
+    return F.substring_index(F.substring_index(fp, "/", -(from_end + 1)), "/", 1)
+
+
+def _is_digits(c: Column, n: int) -> Column:
+    return (F.length(c) == n) & (F.translate(c, "0123456789", "") == "")
+
+
 def landing_day(file_path: str | Column) -> Column:
     """Landing day of a file from its path, in either directory layout.
 
     ``.../yyyy/MM/dd/<file>`` gives ``yyyy-MM-dd``; ``.../date_tag=D/<file>`` gives D.
+    Worked out with string functions: it runs once per line.
     """
     fp = F.col(file_path) if isinstance(file_path, str) else file_path
-    ymd = F.concat_ws(
-        "-",
-        F.regexp_extract(fp, _DAY_DIR_RE, 1),
-        F.regexp_extract(fp, _DAY_DIR_RE, 2),
-        F.regexp_extract(fp, _DAY_DIR_RE, 3),
-    )
+    day, month, year = _path_part(fp, 1), _path_part(fp, 2), _path_part(fp, 3)
+    dated = _is_digits(year, 4) & _is_digits(month, 2) & _is_digits(day, 2) & (F.size(F.split(fp, "/", -1)) >= 5)
     return (
-        F.when(fp.rlike(_DAY_DIR_RE), ymd)
-        .when(fp.rlike(_DAY_KEY_RE), F.regexp_extract(fp, _DAY_KEY_RE, 1))
+        F.when(dated, F.concat_ws("-", year, month, day))
+        .when(day.startswith("date_tag=") & (F.instr(fp, "/") > 0), F.substring(day, 10, 1 << 30))
         .cast("string")
     )
 
@@ -88,34 +94,38 @@ def with_parsed(lines: DataFrame, value: str = "value", prefix: str = "") -> Dat
     f_col, lone_col, n_col, price_col, time_col = (
         f"_{prefix}f", f"_{prefix}lone", f"_{prefix}n", f"_{prefix}price", f"_{prefix}time"
     )
-    split = with_columns_once(
-        lines,
-        {f_col: escaping.split_escaped(value), lone_col: escaping.has_lone_trailing_backslash(value)},
+    split = lines.select(
+        "*",
+        escaping.split_escaped(value).alias(f_col),
+        escaping.has_lone_trailing_backslash(value).alias(lone_col),
     )
     name, price_txt, time_txt, category, ip = [escaping.unescape_field(F.get(F.col(f_col), i)) for i in range(5)]
-    fields = with_columns_once(
-        split,
-        {
-            n_col: F.size(f_col),
-            f"{prefix}product_name": name,
-            price_col: price_txt,
-            time_col: time_txt,
-            f"{prefix}product_category": category,
-            f"{prefix}client_ip": ip,
-        },
+    fields = split.select(
+        "*",
+        F.size(f_col).alias(n_col),
+        name.alias(f"_{prefix}name"),
+        price_txt.alias(price_col),
+        time_txt.alias(time_col),
+        category.alias(f"_{prefix}category"),
+        ip.alias(f"_{prefix}ip"),
     )
-    pok_col, ts_col = f"_{prefix}pok", f"_{prefix}ts"
-    checked = with_columns_once(fields, {pok_col: is_price_text(price_col), ts_col: time_from_text(time_col)})
+    purchase_date = time_from_text(time_col)
+    price_ok = is_price_text(price_col)
     reason = (
         F.when(F.col(lone_col) | (F.col(n_col) != 5), F.lit(FIELD_COUNT))
-        .when(~F.col(pok_col), F.lit(BAD_PRICE))
-        .when(F.col(ts_col).isNull(), F.lit(BAD_DATE))
+        .when(~price_ok, F.lit(BAD_PRICE))
+        .when(purchase_date.isNull(), F.lit(BAD_DATE))
     )
-    typed = checked.select(
-        "*",
-        F.when(F.col(pok_col), price_digits(price_col)).alias(f"{prefix}product_price"),
-        F.col(ts_col).alias(f"{prefix}purchase_date"),
-        reason.cast("string").alias(f"{prefix}reject_reason"),
+    typed = with_columns_once(
+        fields,
+        {
+            f"{prefix}product_name": F.col(f"_{prefix}name"),
+            f"{prefix}product_price": F.when(price_ok, price_digits(price_col)),
+            f"{prefix}purchase_date": purchase_date,
+            f"{prefix}product_category": F.col(f"_{prefix}category"),
+            f"{prefix}client_ip": F.col(f"_{prefix}ip"),
+            f"{prefix}reject_reason": reason.cast("string"),
+        },
     )
     added = {f"{prefix}{c}" for c in [*PURCHASE_COLUMNS, "reject_reason"]}
     return typed.select(
