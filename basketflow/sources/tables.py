@@ -18,12 +18,36 @@ ATTACHED_PARTITIONS = "attached_partitions"
 REPORT_SNAPSHOTS = "report_snapshots"
 
 
+# Fixed schemas: reading never infers types, and no job is spent reading footers.
+SCHEMAS = {
+    EVENT_LINES: "value STRING, file_path STRING, ingest_time TIMESTAMP_NTZ",
+    PURCHASE_RECORDS: (
+        "product_name STRING, product_price DECIMAL(18,2), purchase_date TIMESTAMP_NTZ, "
+        "product_category STRING, client_ip STRING, date_tag STRING"
+    ),
+    GEO_BLOCKS: (
+        "network STRING, geoname_id BIGINT, registered_country_geoname_id BIGINT, "
+        "represented_country_geoname_id BIGINT, is_anonymous_proxy TINYINT, is_satellite_provider TINYINT"
+    ),
+    GEO_PLACES: (
+        "geoname_id BIGINT, locale_code STRING, continent_code STRING, continent_name STRING, "
+        "country_iso_code STRING, country_name STRING, is_in_european_union TINYINT"
+    ),
+    PRODUCT_CATALOG: "product_category STRING, product_name STRING",
+    ATTACHED_PARTITIONS: "date_tag STRING, location STRING, attached_at TIMESTAMP_NTZ",
+    REPORT_SNAPSHOTS: (
+        "run_id BIGINT, engine STRING, report STRING, item STRING, measure DECIMAL(28,2), exported_at TIMESTAMP_NTZ"
+    ),
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
