@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 from basketflow.functions.network import MAX_IP
 
 DEFAULT_BUCKET_BITS = 16
+# A /0 range explodes to 2^bucket_bits rows; 16 bits bounds the exploded side by
+# rows + 65536 x (nesting depth of the ranges), whatever the address spread.
+MAX_BUCKET_BITS = 16
 # About 64 bytes per exploded range row, so the default bounds a broadcast near 128 MB.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 CHUNK_BITS = 8
@@ -72,8 +75,8 @@ def range_join(
     clash with the point columns. ``how`` is ``inner``, ``left``, ``left_semi``
     or ``left_anti``. NULL addresses match nothing.
     """
-    if not 1 <= bucket_bits <= 24:
-        raise ValueError("bucket_bits must be between 1 and 24")
+    if not 1 <= bucket_bits <= MAX_BUCKET_BITS:
+        raise ValueError(f"bucket_bits must be between 1 and {MAX_BUCKET_BITS}")
     shift = 32 - bucket_bits
     right = checked_broadcast(bucketed(ranges, bucket_bits), max_broadcast_rows)
     left = points.withColumn("_pbucket", _shr(F.col(ip), shift))
