@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.values import TOTAL_TYPE
 from basketflow.operators import geo
 from basketflow.plans import purchases
+from basketflow.plans import sql_views as V
 from basketflow.session import new_work_dir
 from basketflow.sinks import catalog
 from basketflow.sources import tables
@@ -77,3 +78,13 @@ def attach_missing_partitions(
     if table is not None:
         catalog.attach_partitions(spark, table, missing)
     return missing
+
+
+# --- DuckDB statements of the results above (run by the test suite) ---------------------
+
+SAVE_REPORT_TABLE_SQL = """
+SELECT product_category AS item, CAST(count(*) AS DECIMAL(28,2)) AS measure FROM purchase_records
+WHERE product_price IS NOT NULL AND purchase_date IS NOT NULL AND product_category IS NOT NULL AND client_ip IS NOT NULL
+GROUP BY 1 ORDER BY count(*) DESC, product_category LIMIT 10"""
+
+LOAD_GEO_DIMENSIONS_SQL = f"WITH {V.BLOCK_RANGES_CTE} SELECT * FROM valid_ranges"

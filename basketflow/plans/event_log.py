@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from basketflow.functions import escaping
 from basketflow.functions.values import TOTAL_TYPE, day_tag, seconds_between
 from basketflow.session import new_work_dir
+from basketflow.sinks.event_log import read_landed_text
+from basketflow.sinks.event_log import write_event_log as write_event_log_files
 from basketflow.sources import event_log as ev
 from basketflow.plans import sql_views as V
 from basketflow.sources import tables
@@ -271,3 +273,26 @@ d AS (SELECT product_category, product_name, CAST(product_price AS DOUBLE) AS pr
 SELECT product_category, count(*) AS purchases, count(DISTINCT product_name) AS products,
        avg(price) AS price_mean, stddev_pop(price) AS price_stddev, avg(tod) AS time_mean_s, stddev_pop(tod) AS time_stddev_s
 FROM d GROUP BY 1"""
+
+
+def write_event_log(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the typed purchase records back as escaped lines in day directories.
+
+    Lines go to ``out_path`` (a fresh folder under the checkpoint root by
+    default) as text in one ``date_tag=<day>`` directory per landing day, and
+    are read back from there.
+    """
+    out = out_path or new_work_dir(spark, "event-log")
+    write_event_log_files(tables.purchase_records(spark, data_dir), out)
+    return read_landed_text(spark, out)
+
+
+WRITE_EVENT_LOG_SQL = r"""
+SELECT concat_ws(',',
+         coalesce(replace(replace(product_name, '\', '\\'), ',', '\,'), '\N'),
+         coalesce(rtrim(rtrim(CAST(product_price AS VARCHAR), '0'), '.'), '\N'),
+         coalesce(strftime(purchase_date, '%Y-%m-%d %H:%M:%S'), '\N'),
+         coalesce(replace(replace(product_category, '\', '\\'), ',', '\,'), '\N'),
+         coalesce(replace(replace(client_ip, '\', '\\'), ',', '\,'), '\N')) AS value,
+       date_tag
+FROM purchase_records"""
