@@ -62,8 +62,9 @@ def country_blocks(
 
     Columns: network, geoname_id, prefix_len, ip_lo, ip_hi and ``place_columns``.
     """
+    # Places are read straight from their table, so Spark's planner knows their
+    # size and broadcasts them under its threshold (sort-merge join beyond it).
     named = named_places(places).select("geoname_id", *place_columns)
-    named = R.checked_broadcast(named, max_broadcast_rows)
     return (
         valid_blocks(blocks)
         .where(F.col("geoname_id").isNotNull())

@@ -78,7 +78,13 @@ def range_join(
     if not 1 <= bucket_bits <= MAX_BUCKET_BITS:
         raise ValueError(f"bucket_bits must be between 1 and {MAX_BUCKET_BITS}")
     shift = 32 - bucket_bits
-    right = checked_broadcast(bucketed(ranges, bucket_bits), max_broadcast_rows)
+    right = bucketed(ranges, bucket_bits)
+    if max_broadcast_rows > 0:
+        # Rows after the explode, summed from the bucket spans without exploding.
+        span = _shr(F.col("ip_hi"), shift) - _shr(F.col("ip_lo"), shift) + 1
+        exploded = ranges.agg(F.sum(span)).first()[0] or 0
+        if exploded <= max_broadcast_rows:
+            right = F.broadcast(right)
     left = points.withColumn("_pbucket", _shr(F.col(ip), shift))
     cond = (left["_pbucket"] == right["_bucket"]) & left[ip].between(right["ip_lo"], right["ip_hi"])
     joined = left.join(right, cond, how)

@@ -39,7 +39,6 @@ def wide_networks(spark: SparkSession, data_dir: str, threshold: int = 8) -> Dat
 def network_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks joined to their place: network to country and continent names."""
     places = tables.geo_places(spark, data_dir).select("geoname_id", "country_name", "continent_name")
-    places = R.checked_broadcast(places, R.DEFAULT_MAX_BROADCAST_ROWS)
     return (
         tables.geo_blocks(spark, data_dir)
         .select("network", "geoname_id")

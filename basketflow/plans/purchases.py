@@ -329,7 +329,7 @@ def unlocated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
         "geoname_id", F.lit(True).alias("_known"), F.col("country_name")
     )
     blocks = geo.valid_blocks(tables.geo_blocks(spark, data_dir)).select("geoname_id", "ip_lo", "ip_hi")
-    blocks = blocks.join(R.checked_broadcast(places, R.DEFAULT_MAX_BROADCAST_ROWS), "geoname_id", "left")
+    blocks = blocks.join(places, "geoname_id", "left")
     summary = interval_summary(
         blocks,
         [

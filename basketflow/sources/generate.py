@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.network import number_to_ip
 from basketflow.functions.values import PRICE_TYPE
-from basketflow.operators.ranges import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast
 
 _MANTISSA = (1 << 53) - 1
 
@@ -69,7 +68,8 @@ def generate_purchases(
         .alias("purchase_date"),
         number_to_ip(ip).alias("client_ip"),
     )
-    joined = drawn.join(checked_broadcast(cats, DEFAULT_MAX_BROADCAST_ROWS), "cat_index")
+    # One row per category: Spark's planner broadcasts it by its size estimate.
+    joined = drawn.join(cats, "cat_index")
     title = F.element_at("titles", (F.floor(F.col("_u_title") * F.size("titles")) + 1).cast("int"))
     return joined.select(
         title.alias("product_name"), "product_price", "purchase_date", "product_category", "client_ip"
