@@ -115,16 +115,29 @@ def country_intervals(
     places: DataFrame,
     bucket_bits: int = R.DEFAULT_BUCKET_BITS,
     max_broadcast_rows: int = R.DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Disjoint ``(start, end, country_name)`` intervals by the longest-prefix rule."""
+) -> tuple[DataFrame, int]:
+    """Disjoint ``(start, end, country_name)`` intervals by the longest-prefix rule.
+
+    Also returns an upper bound of their bucketed rows, from one small
+    aggregate over the candidate blocks, so joins against the intervals need
+    not compute them twice to size the broadcast.
+    """
     cands = country_blocks(blocks, places, ("country_name",), max_broadcast_rows)
-    return R.winner_intervals(
+    shift = 32 - bucket_bits
+    span = F.call_function("shiftright", F.col("ip_hi"), F.lit(shift)) - F.call_function(
+        "shiftright", F.col("ip_lo"), F.lit(shift)
+    ) + 1
+    stats = cands.agg(F.count(F.lit(1)).alias("n"), F.sum(span).alias("rows")).first()
+    intervals = R.winner_intervals(
         cands,
         order=[-F.col("prefix_len"), F.col("country_name")],
         value="country_name",
         bucket_bits=bucket_bits,
         max_broadcast_rows=max_broadcast_rows,
+        range_bucket_rows=stats["rows"] or 0,
     )
+    bound = R.disjoint_bucket_bound(2 * stats["n"] + (1 << R.CHUNK_BITS), bucket_bits)
+    return intervals, bound
 
 
 def lookup_country(
@@ -135,10 +148,11 @@ def lookup_country(
     max_broadcast_rows: int = R.DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Longest-prefix rule: every purchase row once, plus ``country_name`` (NULL if none)."""
-    intervals = country_intervals(blocks, places, bucket_bits, max_broadcast_rows).select(
-        F.col("start").alias("ip_lo"), F.col("end").alias("ip_hi"), "country_name"
+    intervals, bound = country_intervals(blocks, places, bucket_bits, max_broadcast_rows)
+    intervals = intervals.select(F.col("start").alias("ip_lo"), F.col("end").alias("ip_hi"), "country_name")
+    joined = R.range_join(
+        with_ip(purchases), "_ip", intervals, "left", bucket_bits, max_broadcast_rows, exploded_rows=bound
     )
-    joined = R.range_join(with_ip(purchases), "_ip", intervals, "left", bucket_bits, max_broadcast_rows)
     return joined.drop("_ip", "ip_lo", "ip_hi")
 
 
@@ -149,7 +163,7 @@ def country_address_ranges(
     max_broadcast_rows: int = R.DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Maximal contiguous address runs with one country (longest-prefix rule)."""
-    intervals = country_intervals(blocks, places, bucket_bits, max_broadcast_rows)
+    intervals, _ = country_intervals(blocks, places, bucket_bits, max_broadcast_rows)
     runs = R.merge_adjacent(intervals, "country_name")
     return runs.select(
         F.col("start").alias("range_start"),

@@ -52,6 +52,19 @@ def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= max_rows else df
 
 
+def bucket_rows(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> int:
+    """Rows ``bucketed`` would produce, summed from the bucket spans without exploding."""
+    shift = 32 - bucket_bits
+    span = _shr(F.col("ip_hi"), shift) - _shr(F.col("ip_lo"), shift) + 1
+    return ranges.agg(F.sum(span)).first()[0] or 0
+
+
+def disjoint_bucket_bound(intervals: int, bucket_bits: int = DEFAULT_BUCKET_BITS) -> int:
+    """Upper bound of bucketed rows for ``intervals`` disjoint ranges: each bucket
+    boundary splits at most one of them."""
+    return intervals + (1 << bucket_bits)
+
+
 def bucketed(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
     """One row per (range, bucket it touches), bucket in column ``_bucket``."""
     shift = 32 - bucket_bits
@@ -68,21 +81,21 @@ def range_join(
     how: str = "inner",
     bucket_bits: int = DEFAULT_BUCKET_BITS,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    exploded_rows: int | None = None,
 ) -> DataFrame:
     """Join each point to every range with ``ip_lo <= points[ip] <= ip_hi``.
 
     ``ranges`` needs BIGINT ``ip_lo`` and ``ip_hi``; its other columns must not
     clash with the point columns. ``how`` is ``inner``, ``left``, ``left_semi``
-    or ``left_anti``. NULL addresses match nothing.
+    or ``left_anti``. NULL addresses match nothing. ``exploded_rows`` is a known
+    upper bound of the bucketed range rows; without it they are counted.
     """
     if not 1 <= bucket_bits <= MAX_BUCKET_BITS:
         raise ValueError(f"bucket_bits must be between 1 and {MAX_BUCKET_BITS}")
     shift = 32 - bucket_bits
     right = bucketed(ranges, bucket_bits)
     if max_broadcast_rows > 0:
-        # Rows after the explode, summed from the bucket spans without exploding.
-        span = _shr(F.col("ip_hi"), shift) - _shr(F.col("ip_lo"), shift) + 1
-        exploded = ranges.agg(F.sum(span)).first()[0] or 0
+        exploded = exploded_rows if exploded_rows is not None else bucket_rows(ranges, bucket_bits)
         if exploded <= max_broadcast_rows:
             right = F.broadcast(right)
     left = points.withColumn("_pbucket", _shr(F.col(ip), shift))
@@ -120,15 +133,19 @@ def winner_intervals(
     value: str,
     bucket_bits: int = DEFAULT_BUCKET_BITS,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    range_bucket_rows: int | None = None,
 ) -> DataFrame:
     """Disjoint ``(start, end, value)`` intervals taking the best containing range.
 
     For each elementary interval, the containing range that sorts first by
     ``order`` (expressions over the range columns) gives ``value``.
-    Intervals contained in no range are left out.
+    Intervals contained in no range are left out. There are at most
+    ``2 * ranges + 2^CHUNK_BITS`` of them.
     """
     intervals = elementary_intervals(ranges)
-    matched = range_join(intervals, "start", ranges, "inner", bucket_bits, max_broadcast_rows)
+    matched = range_join(
+        intervals, "start", ranges, "inner", bucket_bits, max_broadcast_rows, exploded_rows=range_bucket_rows
+    )
     best = F.min(F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)], F.col(value).alias("_v")))
     return matched.groupBy("start", "end").agg(best.alias("_best")).select(
         "start", "end", F.col("_best._v").alias(value)

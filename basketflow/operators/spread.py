@@ -1,0 +1,20 @@
+"""Spread under-partitioned input before CPU-heavy per-row work.
+
+A few large files that cannot be split (one Parquet row group, compressed
+text) arrive as a handful of partitions, and the per-line parse or address
+match then runs on that many cores however many the cluster has. When the
+input has fewer partitions than the default parallelism, rows are spread
+round-robin first; inputs already split more widely (any large table) are
+left untouched, so no shuffle is added where the scan is parallel anyway.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

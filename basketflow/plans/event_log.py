@@ -18,12 +18,13 @@ from basketflow.sinks.event_log import read_landed_text
 from basketflow.sinks.event_log import write_event_log as write_event_log_files
 from basketflow.sources import event_log as ev
 from basketflow.operators import ranges as R
+from basketflow.operators.spread import spread
 from basketflow.plans import sql_views as V
 from basketflow.sources import tables
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.event_lines(spark, data_dir)
+    return spread(tables.event_lines(spark, data_dir))
 
 
 def _valid(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from basketflow.functions.network import ip_number, network_range
 from basketflow.functions.values import TOTAL_TYPE, day_dir, day_tag, price_cents, price_from_cents
 from basketflow.operators import geo
 from basketflow.operators.intervals import interval_summary
+from basketflow.operators.spread import spread
 from basketflow.operators.topn import top_n, top_n_per_group
 from basketflow.plans import sql_views as V
 from basketflow.sources import tables
@@ -24,8 +25,12 @@ from basketflow.sources import tables
 PURCHASE_COLUMNS = ["product_name", "product_price", "purchase_date", "product_category", "client_ip", "date_tag"]
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(tables.purchase_records(spark, data_dir))
+
+
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.valid_purchases(tables.purchase_records(spark, data_dir))
+    return geo.valid_purchases(_records(spark, data_dir))
 
 
 def _matches(spark: SparkSession, data_dir: str, place_columns=("country_name",), block_columns=()) -> DataFrame:
@@ -214,7 +219,7 @@ def cidr_join(spark: SparkSession, data_dir: str, bucket_bits: int = 16) -> Data
     blocks = geo.valid_blocks(tables.geo_blocks(spark, data_dir)).select(
         F.col("network"), F.col("geoname_id"), F.col("prefix_len"), "ip_lo", "ip_hi"
     )
-    purchases = geo.with_ip(tables.purchase_records(spark, data_dir))
+    purchases = geo.with_ip(_records(spark, data_dir))
     joined = R.range_join(purchases, "_ip", blocks, "inner", bucket_bits)
     return joined.select(*PURCHASE_COLUMNS, "network", "geoname_id", "prefix_len")
 
@@ -299,7 +304,7 @@ def proxy_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase record once, with the country of its most specific named block."""
     return geo.lookup_country(
-        tables.purchase_records(spark, data_dir),
+        _records(spark, data_dir),
         tables.geo_blocks(spark, data_dir),
         tables.geo_places(spark, data_dir),
     ).select(*PURCHASE_COLUMNS, "country_name")
