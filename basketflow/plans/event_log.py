@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions import escaping
-from basketflow.functions.values import TOTAL_TYPE, day_tag, seconds_between
+from basketflow.functions.values import day_tag, seconds_between
 from basketflow.session import new_work_dir
 from basketflow.sinks.event_log import read_landed_text
 from basketflow.sinks.event_log import write_event_log as write_event_log_files

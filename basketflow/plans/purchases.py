@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.network import ip_number, network_range
 from basketflow.functions.values import TOTAL_TYPE, day_dir, day_tag, price_cents, price_from_cents
 from basketflow.operators import geo
+from basketflow.operators import ranges as R
 from basketflow.operators.intervals import interval_summary
 from basketflow.operators.spread import spread
 from basketflow.operators.topn import top_n, top_n_per_group
@@ -43,10 +44,6 @@ def _matches(spark: SparkSession, data_dir: str, place_columns=("country_name",)
     )
 
 
-def _spend(df: DataFrame) -> F.Column:
-    return F.sum("product_price").cast(TOTAL_TYPE).alias("spent_total")
-
-
 # --- column helpers over the typed table -------------------------------------------------
 
 
@@ -214,8 +211,6 @@ def category_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cidr_join(spark: SparkSession, data_dir: str, bucket_bits: int = 16) -> DataFrame:
     """Every (purchase record, valid block containing its address) pair."""
-    from basketflow.operators import ranges as R
-
     blocks = geo.valid_blocks(tables.geo_blocks(spark, data_dir)).select(
         F.col("network"), F.col("geoname_id"), F.col("prefix_len"), "ip_lo", "ip_hi"
     )
@@ -284,8 +279,6 @@ def approx_distinct_clients_per_country(spark: SparkSession, data_dir: str, rsd:
 
 def proxy_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and spend per valid anonymous-proxy or satellite-provider block."""
-    from basketflow.operators import ranges as R
-
     flagged = (
         geo.valid_blocks(tables.geo_blocks(spark, data_dir))
         .where((F.col("is_anonymous_proxy") == 1) | (F.col("is_satellite_provider") == 1))
@@ -328,23 +321,24 @@ def unlocated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     The facts about all blocks containing an address are summarised once per
     disjoint address interval, so each purchase needs one lookup.
     """
-    from basketflow.operators import ranges as R
-
     places = tables.geo_places(spark, data_dir).select(
         "geoname_id", F.lit(True).alias("_known"), F.col("country_name")
     )
     blocks = geo.valid_blocks(tables.geo_blocks(spark, data_dir)).select("geoname_id", "ip_lo", "ip_hi")
     blocks = blocks.join(places, "geoname_id", "left")
-    summary = interval_summary(
+    summary, bound = interval_summary(
         blocks,
         [
             F.max(F.col("geoname_id").isNotNull()).alias("_has_id"),
             F.max(F.coalesce(F.col("_known"), F.lit(False))).alias("_has_known"),
             F.max(F.coalesce(F.col("country_name") != "", F.lit(False))).alias("_has_name"),
         ],
-    ).select(F.col("start").alias("ip_lo"), F.col("end").alias("ip_hi"), "_has_id", "_has_known", "_has_name")
+    )
+    summary = summary.select(
+        F.col("start").alias("ip_lo"), F.col("end").alias("ip_hi"), "_has_id", "_has_known", "_has_name"
+    )
     purchases = geo.with_ip(_purchases(spark, data_dir)).select("_ip", "product_price")
-    looked = R.range_join(purchases, "_ip", summary, "left")
+    looked = R.range_join(purchases, "_ip", summary, "left", exploded_rows=bound)
     reason = (
         F.when(F.col("_ip").isNull(), "invalid_address")
         .when(F.col("ip_lo").isNull(), "no_block")

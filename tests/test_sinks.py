@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from basketflow.plans import catalog, export
 from basketflow.sinks import jdbc
