@@ -1,0 +1,32 @@
+"""Narrow a large table to rows whose key may repeat, before an exact regrouping.
+
+Finding repeated texts by grouping on the texts shuffles every row's text.
+A first pass groups 64-bit hashes of the key instead (plus, optionally, the
+column whose distinct values must number two or more); only rows whose hash
+repeats go on to the exact grouping. The candidate hashes are broadcast when
+a count proves them few; otherwise every row goes on. A hash collision can
+only add candidates, which the exact pass then drops.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from basketflow.operators.ranges import DEFAULT_MAX_BROADCAST_ROWS
+
+
+def repeat_candidates(
+    df: DataFrame, key: list[str], across: str | None = None, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Rows of ``df`` whose key hash occurs twice or more (in two or more ``across`` values)."""
+    h = F.xxhash64(*[F.col(c) for c in key], *[F.isnull(c) for c in key])
+    hashed = df.withColumn("_key_hash", h)
+    if across is None:
+        stats = hashed.groupBy("_key_hash").agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        stats = hashed.select("_key_hash", across).distinct().groupBy("_key_hash").agg(F.count(F.lit(1)).alias("_n"))
+    candidates = stats.where(F.col("_n") >= 2).select("_key_hash")
+    if candidates.count() > max_broadcast_rows:
+        return df
+    return hashed.join(F.broadcast(candidates), "_key_hash", "left_semi").drop("_key_hash")

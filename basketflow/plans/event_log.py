@@ -18,6 +18,7 @@ from basketflow.sinks.event_log import read_landed_text
 from basketflow.sinks.event_log import write_event_log as write_event_log_files
 from basketflow.sources import event_log as ev
 from basketflow.operators import ranges as R
+from basketflow.operators.repeats import repeat_candidates
 from basketflow.operators.spread import spread
 from basketflow.plans import sql_views as V
 from basketflow.sources import tables
@@ -114,21 +115,13 @@ def redelivered_lines(
 ) -> DataFrame:
     """Non-empty line texts found in two or more files: batches delivered twice.
 
-    A first pass finds candidate texts by a 64-bit hash per file, so the
-    shuffle carries hashes and (well compressed, repeated) file names rather
-    than every line's text. When the candidates are few enough to broadcast,
-    only their lines are regrouped by exact text; otherwise all lines are.
-    The exact pass decides the result, so a hash collision cannot add or lose
-    a row.
+    A first pass finds candidate texts by a 64-bit hash per file (see
+    ``operators.repeats``), so the shuffle carries hashes and file names rather
+    than every line's text; the exact pass over the candidates decides the
+    result.
     """
     lines = _lines(spark, data_dir).where(F.col("value") != "").select("value", "file_path", "ingest_time")
-    hashed = lines.withColumn("_h", F.xxhash64("value"))
-    candidates = (
-        hashed.select("_h", "file_path").distinct().groupBy("_h").agg(F.count(F.lit(1)).alias("_files"))
-        .where(F.col("_files") >= 2).select("_h")
-    )
-    if candidates.count() <= max_broadcast_rows:
-        lines = hashed.join(F.broadcast(candidates), "_h", "left_semi").drop("_h")
+    lines = repeat_candidates(lines, ["value"], across="file_path", max_broadcast_rows=max_broadcast_rows)
     per_file = lines.groupBy("value", "file_path").agg(
         F.count(F.lit(1)).alias("_copies"), F.min("ingest_time").alias("_first"), F.max("ingest_time").alias("_last")
     )

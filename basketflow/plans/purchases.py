@@ -18,6 +18,7 @@ from basketflow.functions.values import TOTAL_TYPE, day_dir, day_tag, price_cent
 from basketflow.operators import geo
 from basketflow.operators import ranges as R
 from basketflow.operators.intervals import interval_summary
+from basketflow.operators.repeats import repeat_candidates
 from basketflow.operators.spread import spread
 from basketflow.operators.topn import top_n, top_n_per_group
 from basketflow.plans import sql_views as V
@@ -206,6 +207,35 @@ def category_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, spend, average price and distinct titles per category."""
+    return (
+        _purchases(spark, data_dir)
+        .groupBy("product_category")
+        .agg(
+            F.count(F.lit(1)).alias("purchases"),
+            F.sum("product_price").cast(TOTAL_TYPE).alias("spent_total"),
+            F.avg("product_price").cast("decimal(18,2)").alias("avg_price"),
+            F.countDistinct("product_name").alias("products"),
+        )
+    )
+
+
+def duplicate_purchase_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase records present more than once (all columns equal, NULLs equal), with copies.
+
+    Equal rows are separate purchases, so nothing is removed; a burst of copies
+    is the trace of a batch loaded twice.
+    """
+    records = _records(spark, data_dir)
+    candidates = repeat_candidates(records, PURCHASE_COLUMNS)
+    return (
+        candidates.groupBy(*PURCHASE_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") >= 2)
+    )
+
+
 # --- country reports (all matches) --------------------------------------------------------
 
 
@@ -537,3 +567,11 @@ r AS (
   FROM pp LEFT JOIN facts USING (rid))
 SELECT reason, count(*) AS purchases, CAST(sum(product_price) AS DECIMAL(28,2)) AS spent_total
 FROM r WHERE reason IS NOT NULL GROUP BY 1"""
+
+SPEND_BY_CATEGORY_SQL = f"""WITH {V.PURCHASES_CTE}
+SELECT product_category, count(*) AS purchases, CAST(sum(product_price) AS DECIMAL(28,2)) AS spent_total,
+       CAST(avg(product_price) AS DECIMAL(18,2)) AS avg_price, count(DISTINCT product_name) AS products
+FROM purchases GROUP BY 1"""
+
+DUPLICATE_PURCHASE_ROWS_SQL = f"""
+SELECT {_COLS}, count(*) AS copies FROM purchase_records GROUP BY ALL HAVING count(*) >= 2"""
