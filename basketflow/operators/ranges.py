@@ -31,7 +31,7 @@ DEFAULT_BUCKET_BITS = 16
 MAX_BUCKET_BITS = 16
 # About 64 bytes per exploded range row, so the default bounds a broadcast near 128 MB.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-CHUNK_BITS = 8
+CHUNK_BITS = 12
 _CHUNK_SHIFT = 32 - CHUNK_BITS
 _CHUNK_SIZE = 1 << _CHUNK_SHIFT
 

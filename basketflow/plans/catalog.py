@@ -46,11 +46,12 @@ def load_geo_dimensions(
     """Replace the block and place tables; invalid networks are set aside with their text.
 
     The block table keeps the stored columns plus prefix_len, ip_lo and ip_hi,
-    for valid networks only. Returns the block table.
+    for valid networks only. ``rejects_path`` must not exist yet (default: a
+    fresh folder). Returns the block table.
     """
     blocks = geo.with_network_range(tables.geo_blocks(spark, data_dir))
     bad = blocks.where(F.col("prefix_len").isNull()).select(*geo.BLOCK_COLUMNS)
-    bad.write.mode("overwrite").parquet(rejects_path or new_work_dir(spark, "invalid-networks"))
+    bad.write.parquet(rejects_path or new_work_dir(spark, "invalid-networks"))
     catalog.replace_table(tables.geo_places(spark, data_dir), places_table)
     return catalog.replace_table(blocks.where(F.col("prefix_len").isNotNull()), blocks_table)
 

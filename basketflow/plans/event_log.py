@@ -51,11 +51,12 @@ def drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_rows(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Bad lines with file, landing day and reason, written to a quarantine table.
 
-    The rejects are written as Parquet to ``quarantine_path`` (a fresh folder
-    under the session's checkpoint directory by default) and read back from it.
+    The rejects are written as Parquet to ``quarantine_path``, which must not
+    exist yet (a fresh folder under the session's checkpoint directory by
+    default), and read back from it.
     """
     path = quarantine_path or new_work_dir(spark, "quarantine")
-    ev.rejected_rows(_lines(spark, data_dir)).write.mode("overwrite").parquet(path)
+    ev.rejected_rows(_lines(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 

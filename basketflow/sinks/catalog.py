@@ -77,13 +77,14 @@ def missing_day_directories(lines: DataFrame, attached: DataFrame) -> DataFrame:
     return dirs.join(known, "location", "left_anti").select(tag.alias("date_tag"), "location", "lines")
 
 
-def replace_table(df: DataFrame, table: str, location: str | None = None) -> DataFrame:
+def replace_table(df: DataFrame, table: str) -> DataFrame:
     """Replace a catalog table's contents with ``df`` and return the stored table.
 
-    The data goes to ``location`` (a fresh folder under the checkpoint root by
-    default), so an earlier run's files never block the write.
+    The data goes to a fresh folder under the checkpoint root and the table is
+    re-pointed at it, so an earlier run's files are never overwritten and never
+    block the write.
     """
     spark = df.sparkSession
-    path = location or new_work_dir(spark, f"table-{table.replace('.', '_')}")
+    path = new_work_dir(spark, f"table-{table.replace('.', '_')}")
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(_check_name(table))
     return spark.table(table)
