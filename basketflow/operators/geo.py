@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.functions.network import ip_number, network_range
+from basketflow.functions.network import ip_number, network_prefix_len
 from basketflow.functions.once import with_columns_once
 from basketflow.operators import ranges as R
 
@@ -34,8 +34,23 @@ BLOCK_COLUMNS = [
 
 def with_network_range(blocks: DataFrame, network: str = "network") -> DataFrame:
     """Adds ``prefix_len``, ``ip_lo`` and ``ip_hi`` (NULL for an invalid network)."""
-    parsed = with_columns_once(blocks, {"_r": network_range(network)})
-    return parsed.select(*blocks.columns, "_r.prefix_len", "_r.ip_lo", "_r.ip_hi")
+    net = F.col(network)
+    parts = with_columns_once(
+        blocks,
+        {
+            "_plen": network_prefix_len(net),
+            "_base": ip_number(F.substring_index(net, "/", 1)),
+        },
+    )
+    host_bits = F.lit(32) - F.col("_plen")
+    lo = F.call_function("shiftleft", F.call_function("shiftright", F.col("_base"), host_bits), host_bits)
+    size = F.call_function("shiftleft", F.lit(1).cast("bigint"), host_bits)
+    return parts.select(
+        *blocks.columns,
+        F.col("_plen").alias("prefix_len"),
+        lo.alias("ip_lo"),
+        (lo + size - 1).alias("ip_hi"),
+    )
 
 
 def valid_blocks(blocks: DataFrame) -> DataFrame:
@@ -44,7 +59,7 @@ def valid_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def invalid_blocks(blocks: DataFrame) -> DataFrame:
-    return blocks.where(network_range("network").prefix_len.isNull())
+    return blocks.where(network_prefix_len("network").isNull())
 
 
 def named_places(places: DataFrame) -> DataFrame:
