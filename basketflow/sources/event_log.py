@@ -1,8 +1,9 @@
 """The landed event log: scanning lines and parsing them into purchases.
 
 Lines are read as text (``spark.read.text`` with file metadata, or a table
-with ``value`` and ``file_path`` columns). Parsing is a single projection of
-native expressions: one regex split per line, then per-field guards. Bad lines
+with ``value`` and ``file_path`` columns). Parsing is native expressions
+only: one split per line (a regex only when the line holds a backslash), then
+per-field string checks, each evaluated once per line. Bad lines
 are never silently dropped: every non-empty line gets either a typed row or a
 reject reason, in this order of precedence:
 
@@ -28,8 +29,6 @@ FIELD_COUNT = "field_count"
 BAD_PRICE = "bad_price"
 BAD_DATE = "bad_date"
 
-_DAY_DIR_RE = r"/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]*\z"
-_DAY_KEY_RE = r"/date_tag=([^/]*)/[^/]*\z"
 
 
 def _path_part(fp: Column, from_end: int) -> Column:
@@ -49,12 +48,10 @@ def landing_day(file_path: str | Column) -> Column:
     """
     fp = F.col(file_path) if isinstance(file_path, str) else file_path
     day, month, year = _path_part(fp, 1), _path_part(fp, 2), _path_part(fp, 3)
-    dated = _is_digits(year, 4) & _is_digits(month, 2) & _is_digits(day, 2) & (F.size(F.split(fp, "/", -1)) >= 5)
-    return (
-        F.when(dated, F.concat_ws("-", year, month, day))
-        .when(day.startswith("date_tag=") & (F.instr(fp, "/") > 0), F.substring(day, 10, 1 << 30))
-        .cast("string")
-    )
+    depth = F.size(F.split(fp, "/", -1))  # path components, the file name included
+    dated = _is_digits(year, 4) & _is_digits(month, 2) & _is_digits(day, 2) & (depth >= 5)
+    keyed = day.startswith("date_tag=") & (depth >= 2)
+    return F.when(dated, F.concat_ws("-", year, month, day)).when(keyed, F.substring(day, 10, 1 << 30)).cast("string")
 
 
 def day_directory(file_path: str | Column) -> Column:
