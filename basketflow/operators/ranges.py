@@ -44,14 +44,6 @@ def _shl(c: Column, n: int | Column) -> Column:
     return F.call_function("shiftleft", c, n if isinstance(n, Column) else F.lit(n))
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when its row count is at most ``max_rows``, else ``df`` unchanged."""
-    if max_rows <= 0:
-        return df
-    rows = df.count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def bucket_rows(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> int:
     """Rows ``bucketed`` would produce, summed from the bucket spans without exploding."""
     shift = 32 - bucket_bits
