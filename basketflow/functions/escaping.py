@@ -26,7 +26,7 @@ def has_lone_trailing_backslash(line: str | Column) -> Column:
     """TRUE when the line ends in an odd run of backslashes (counted without a regex)."""
     line = _col(line)
     trailing = F.length(line) - F.length(F.rtrim(line, F.lit("\\")))
-    return trailing % 2 == 1
+    return line.endswith("\\") & (trailing % 2 == 1)
 
 
 def split_escaped(line: str | Column) -> Column:

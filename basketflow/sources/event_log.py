@@ -31,27 +31,29 @@ BAD_DATE = "bad_date"
 
 
 
-def _path_part(fp: Column, from_end: int) -> Column:
-    """The path component ``from_end`` places before the last one (1 = the file's directory)."""
-    return F.substring_index(F.substring_index(fp, "/", -(from_end + 1)), "/", 1)
-
-
-def _is_digits(c: Column, n: int) -> Column:
-    return (F.length(c) == n) & (F.translate(c, "0123456789", "") == "")
-
-
 def landing_day(file_path: str | Column) -> Column:
     """Landing day of a file from its path, in either directory layout.
 
     ``.../yyyy/MM/dd/<file>`` gives ``yyyy-MM-dd``; ``.../date_tag=D/<file>`` gives D.
-    Worked out with string functions: it runs once per line.
+    Worked out with a few cheap string functions on the path's last
+    components (fixed slash positions, digits by translation), as it runs
+    once per line.
     """
     fp = F.col(file_path) if isinstance(file_path, str) else file_path
-    day, month, year = _path_part(fp, 1), _path_part(fp, 2), _path_part(fp, 3)
-    depth = F.size(F.split(fp, "/", -1))  # path components, the file name included
-    dated = _is_digits(year, 4) & _is_digits(month, 2) & _is_digits(day, 2) & (depth >= 5)
-    keyed = day.startswith("date_tag=") & (depth >= 2)
-    return F.when(dated, F.concat_ws("-", year, month, day)).when(keyed, F.substring(day, 10, 1 << 30)).cast("string")
+    tail = F.substring_index(fp, "/", -4)  # yyyy/MM/dd/<file> in the dated layout
+    ymd = F.left(tail, F.lit(10))
+    dated = (
+        (F.substring(tail, 5, 1) == "/")
+        & (F.substring(tail, 8, 1) == "/")
+        & (F.substring(tail, 11, 1) == "/")
+        & (F.length(F.translate(ymd, "0123456789", "")) == 2)
+    )
+    key_tail = F.substring_index(fp, "/date_tag=", -1)  # D/<file> in the keyed layout
+    return (
+        F.when(dated, F.replace(ymd, F.lit("/"), F.lit("-")))
+        .when(F.instr(fp, "/date_tag=") > 0, F.substring_index(key_tail, "/", 1))
+        .cast("string")
+    )
 
 
 def day_directory(file_path: str | Column) -> Column:
@@ -113,25 +115,24 @@ def with_parsed(lines: DataFrame, value: str = "value", prefix: str = "") -> Dat
         .when(~price_ok, F.lit(BAD_PRICE))
         .when(purchase_date.isNull(), F.lit(BAD_DATE))
     )
+    # Only the small derived columns pass the evaluate-once barrier; the text
+    # fields are plain columns, so their strings are not copied again.
     typed = with_columns_once(
         fields,
         {
-            f"{prefix}product_name": F.col(f"_{prefix}name"),
             f"{prefix}product_price": F.when(price_ok, price_digits(price_col)),
             f"{prefix}purchase_date": purchase_date,
-            f"{prefix}product_category": F.col(f"_{prefix}category"),
-            f"{prefix}client_ip": F.col(f"_{prefix}ip"),
             f"{prefix}reject_reason": reason.cast("string"),
         },
     )
     added = {f"{prefix}{c}" for c in [*PURCHASE_COLUMNS, "reject_reason"]}
     return typed.select(
         *[c for c in lines.columns if c not in added],
-        f"{prefix}product_name",
+        F.col(f"_{prefix}name").alias(f"{prefix}product_name"),
         f"{prefix}product_price",
         f"{prefix}purchase_date",
-        f"{prefix}product_category",
-        f"{prefix}client_ip",
+        F.col(f"_{prefix}category").alias(f"{prefix}product_category"),
+        F.col(f"_{prefix}ip").alias(f"{prefix}client_ip"),
         f"{prefix}reject_reason",
     )
 
