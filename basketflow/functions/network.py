@@ -34,26 +34,41 @@ def _octets_to_number(text: Column) -> Column:
     return parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
 
 
+def ip_parts(ip: str | Column) -> Column:
+    """The dot-separated parts of an address text (one split, no regex)."""
+    return F.split(_col(ip), "\\.", -1)
+
+
+def ip_shape(ip: str | Column) -> Column:
+    """TRUE when the text holds only ASCII digits and exactly three dots."""
+    return F.translate(_col(ip), "0123456789", "") == "..."
+
+
+def ip_from_parts(parts: Column, shape: Column) -> Column:
+    """Address number from ``ip_parts`` and ``ip_shape``: NULL unless each part
+    has one to three digits and is at most 255."""
+    ok = shape
+    number = F.lit(0).cast("bigint")
+    for i in range(4):
+        part = F.get(parts, i)
+        octet = part.try_cast("bigint")
+        ok = ok & F.length(part).between(1, 3) & (octet <= 255)
+        number = number * 256 + octet
+    return F.when(ok, number)
+
+
 def is_ipv4(ip: str | Column) -> Column:
     """TRUE for exactly four dot-separated octets of 1-3 ASCII digits, each at most 255.
 
     Same rule as ``IPV4_RE``, checked with string functions (several times
     faster than the regex on the per-purchase path).
     """
-    ip = _col(ip)
-    dots = F.length(ip) - F.length(F.replace(ip, F.lit("."), F.lit("")))
-    ok = dots == 3
-    for i in (1, 2, 3, 4):
-        part = F.split_part(ip, F.lit("."), F.lit(i))
-        ok = ok & F.length(part).between(1, 3) & (F.translate(part, "0123456789", "") == "")
-        ok = ok & (part.try_cast("int") <= 255)
-    return F.coalesce(ok, F.lit(False))
+    return F.coalesce(ip_number(ip).isNotNull(), F.lit(False))
 
 
 def ip_number(ip: str | Column) -> Column:
     """Unsigned 32-bit number of a dotted IPv4 text, NULL when not valid."""
-    ip = _col(ip)
-    return F.when(is_ipv4(ip), _octets_to_number(ip)).cast("bigint")
+    return ip_from_parts(ip_parts(ip), ip_shape(ip)).cast("bigint")
 
 
 def network_prefix_len(network: str | Column) -> Column:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.functions.network import ip_number, network_prefix_len
+from basketflow.functions.network import ip_from_parts, ip_number, ip_parts, ip_shape, network_prefix_len
 from basketflow.functions.once import with_columns_once
 from basketflow.operators import ranges as R
 
@@ -89,8 +89,14 @@ def country_blocks(
 
 
 def with_ip(purchases: DataFrame, ip_column: str = "client_ip", out: str = "_ip") -> DataFrame:
-    """Adds the address number of ``ip_column``, parsed once per row."""
-    return with_columns_once(purchases, {out: ip_number(ip_column)})
+    """Adds the address number of ``ip_column``, parsed once per row.
+
+    The text is split once in a projection; the number is then built from the
+    parts and passed through the evaluate-once barrier.
+    """
+    staged = purchases.select("*", ip_parts(ip_column).alias("_ip_parts"), ip_shape(ip_column).alias("_ip_shape"))
+    numbered = with_columns_once(staged, {out: ip_from_parts(F.col("_ip_parts"), F.col("_ip_shape")).cast("bigint")})
+    return numbered.drop("_ip_parts", "_ip_shape")
 
 
 def valid_purchases(purchases: DataFrame) -> DataFrame:
