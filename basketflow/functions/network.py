@@ -103,6 +103,17 @@ def network_range(network: str | Column) -> Column:
     )
 
 
+def in_network(ip: str | Column, network: str | Column) -> Column:
+    """TRUE when the address lies in the network, FALSE when not, NULL when either is invalid.
+
+    Both arguments may be columns (a per-row network) or literals
+    (``F.lit("100.64.0.0/10")``, folded to constants by the optimizer).
+    """
+    number = ip_number(ip)
+    rng = network_range(network if isinstance(network, Column) else F.col(network))
+    return F.when(number.isNotNull() & rng.prefix_len.isNotNull(), number.between(rng.ip_lo, rng.ip_hi))
+
+
 def number_to_ip(number: str | Column) -> Column:
     """Dotted text of an address number 0 .. 2^32-1."""
     n = _col(number).cast("bigint")
