@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.functions.network import ip_number, network_range
+from basketflow.functions.network import in_network, ip_number
 from basketflow.functions.values import TOTAL_TYPE, day_dir, day_tag, price_cents, price_from_cents
 from basketflow.operators import geo
 from basketflow.operators import ranges as R
@@ -72,9 +72,7 @@ def filter_by_network(spark: SparkSession, data_dir: str, network: str = "100.64
     The network literal is parsed once by Catalyst's constant folding; an
     invalid network matches nothing.
     """
-    rng = network_range(F.lit(network))
-    ip = ip_number("client_ip")
-    return tables.purchase_records(spark, data_dir).where(ip.between(rng.ip_lo, rng.ip_hi))
+    return tables.purchase_records(spark, data_dir).where(in_network("client_ip", F.lit(network)))
 
 
 # --- counts and top N ---------------------------------------------------------------------

@@ -8,16 +8,25 @@ overwrite one another.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails when the cluster names none."""
+    """The session's shared checkpoint folder.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``); a local-mode
+    session without one, where every task shares this machine's disk, gets a
+    fresh temporary folder set on the session.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set: name a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: name a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="basketflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
