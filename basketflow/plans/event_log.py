@@ -35,7 +35,7 @@ def _valid(spark: SparkSession, data_dir: str, keep: list[str] | None = None) ->
 
 def scan_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line unchanged with its landing day, in both directory layouts."""
-    return ev.scan_event_log(_lines(spark, data_dir))
+    return ev.scan_event_log(tables.event_lines(spark, data_dir))
 
 
 def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def rejected_rows(spark: SparkSession, data_dir: str, quarantine_path: str | Non
 
 def strip_escaped_commas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines with every backslash-comma deleted, as the older loaders read them."""
-    return ev.strip_escaped_commas(_lines(spark, data_dir))
+    return ev.strip_escaped_commas(tables.event_lines(spark, data_dir))
 
 
 def count_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
