@@ -93,8 +93,8 @@ def range_join(
     left = points.withColumn("_pbucket", _shr(F.col(ip), shift))
     cond = (left["_pbucket"] == right["_bucket"]) & left[ip].between(right["ip_lo"], right["ip_hi"])
     joined = left.join(right, cond, how)
-    drop = ["_pbucket"] if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti") else ["_pbucket", "_bucket"]
-    return joined.drop(*drop)
+    keeps_right = how not in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti")
+    return joined.drop("_pbucket", *(["_bucket"] if keeps_right else []))
 
 
 def elementary_intervals(ranges: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from basketflow.sinks import jdbc
 from basketflow.sources import tables
 
 
-def snapshot_rows(spark: SparkSession, data_dir: str, report: str = "top_countries", run_id: int | None = None) -> DataFrame:
+def snapshot_rows(
+    spark: SparkSession, data_dir: str, report: str = "top_countries", run_id: int | None = None
+) -> DataFrame:
     """(item, measure) rows of one exported run of a report; NULL or empty items left out.
 
     Without ``run_id`` the latest run of the report (by export time, ties to the
