@@ -1,6 +1,6 @@
 """Network blocks, places and the address-to-country matching.
 
-Two matching rules exist, as in the reports this library reproduces:
+Two matching rules are supported:
 
 * **all matches** -- a purchase counts once for every valid block containing
   its address whose place has a country name (overlapping blocks each count);
