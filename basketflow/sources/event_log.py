@@ -77,6 +77,22 @@ def read_event_log(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def day_glob(root: str, days: list[str]) -> str:
+    """One path pattern matching the files of the given landing days in both layouts.
+
+    ``days`` are ``yyyy-MM-dd`` tags; the pattern names ``<root>/yyyy/MM/dd/*``
+    and ``<root>/date_tag=yyyy-MM-dd/*`` for each, so a daily run lists and
+    reads only its own directories instead of the whole log.
+    """
+    if not days:
+        raise ValueError("no days given")
+    dirs = []
+    for day in days:
+        y, m, d = day.split("-")
+        dirs += [f"{y}/{m}/{d}", f"date_tag={day}"]
+    return f"{root.rstrip('/')}/{{{','.join(dirs)}}}/*"
+
+
 def scan_event_log(lines: DataFrame) -> DataFrame:
     """Every landed line unchanged, with the landing day of its file."""
     return lines.select("value", landing_day("file_path").alias("date_tag"))

@@ -122,3 +122,14 @@ def test_read_event_log_from_files(spark, tmp_path):
     scanned = ev.scan_event_log(lines).collect()
     assert len(scanned) == len(DIRTY) + 1
     assert sorted({r["date_tag"] for r in scanned}) == ["2019-05-13", "2019-05-14"]
+
+
+def test_day_glob_reads_only_the_given_days(spark, tmp_path):
+    root = tmp_path / "events"
+    for rel, text in [("2019/05/13/a", "x\n"), ("2019/05/14/b", "y\n"), ("date_tag=2019-05-14/c", "z\n"),
+                      ("date_tag=2019-05-15/d", "w\n")]:
+        (root / rel).parent.mkdir(parents=True, exist_ok=True)
+        (root / rel).write_text(text, encoding="utf-8")
+    lines = ev.read_event_log(spark, ev.day_glob(str(root), ["2019-05-14"]))
+    got = sorted((r["value"], r["date_tag"]) for r in ev.scan_event_log(lines).collect())
+    assert got == [("y", "2019-05-14"), ("z", "2019-05-14")]
