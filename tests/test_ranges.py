@@ -77,3 +77,16 @@ def test_winner_intervals_and_merge(spark):
         assert not (e1 + 1 == s2 and v1 == v2), "adjacent runs with one value must merge"
     covered = sum(e - s + 1 for s, e, _ in runs)
     assert covered == sum(w["end"] - w["start"] + 1 for w in won)
+
+
+def test_lookup_without_broadcast_gives_the_same_rows(spark):
+    from basketflow.operators import geo
+    from basketflow.sources import tables
+    from tests.conftest import data_dir
+
+    d = data_dir("odd")
+    purchases = tables.purchase_records(spark, d)
+    blocks, places = tables.geo_blocks(spark, d), tables.geo_places(spark, d)
+    a = Counter(tuple(r) for r in geo.lookup_country(purchases, blocks, places).collect())
+    b = Counter(tuple(r) for r in geo.lookup_country(purchases, blocks, places, max_broadcast_rows=0).collect())
+    assert a == b and sum(a.values()) == purchases.count()
