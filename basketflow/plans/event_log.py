@@ -140,7 +140,8 @@ def redelivered_lines(
 
 def late_purchases(spark: SparkSession, data_dir: str, days: int = 5) -> DataFrame:
     """Valid purchases that landed more than ``days`` days after their purchase day."""
-    late = F.datediff(F.to_date("date_tag"), F.to_date("purchase_date"))
+    # A landing tag that is not a date (possible in the date_tag= layout) gives NULL, not an error.
+    late = F.datediff(F.col("date_tag").try_cast("date"), F.col("purchase_date").cast("date"))
     return (
         _valid(spark, data_dir)
         .withColumn("days_late", late.cast("int"))
