@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--jdbc-password")
     parser.add_argument("--jdbc-driver")
     parser.add_argument("--table-prefix", default="")
+    parser.add_argument("--settings", help="run-reports settings file (key = value); flags given here override it")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"basketflow {args.job}").getOrCreate()
@@ -48,10 +49,19 @@ def main(argv: list[str] | None = None) -> None:
             for k, v in {"user": args.jdbc_user, "password": args.jdbc_password, "driver": args.jdbc_driver}.items()
             if v
         }
-        run.run_reports(
-            spark, args.data, n=args.n, line_paths=args.lines, jdbc_url=args.jdbc_url,
-            jdbc_properties=props, table_prefix=args.table_prefix,
-        )
+        settings = run.read_settings(args.settings) if args.settings else run.ReportSettings(n=args.n)
+        overrides = {
+            "line_paths": args.lines,
+            "jdbc_url": args.jdbc_url,
+            "table_prefix": args.table_prefix or None,
+        }
+        for key, value in overrides.items():
+            if value:
+                setattr(settings, key, value)
+        if not args.settings:
+            settings.n = args.n
+        settings.jdbc_properties.update(props)
+        run.run_reports(spark, args.data, settings)
     else:
         _find_job(args.job)(spark, args.data).show(args.n, truncate=False)
 
