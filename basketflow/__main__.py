@@ -1,5 +1,9 @@
 """Command line: ``python -m basketflow <job> --data DIR [options]``.
 
+``stream-land`` runs the continuous lander: it watches a folder where event
+lines arrive as text files, stamps each line's arrival time and appends it
+to one directory per arrival (or, with ``--by purchase``, purchase) day.
+
 ``run-reports`` is the scheduled job: it loads the landed lines once, sets
 rejected lines aside, prints the purchase count and the top categories,
 products and countries, and (with ``--jdbc-url``) exports the three top
@@ -15,6 +19,7 @@ import importlib
 from pyspark.sql import SparkSession
 
 from basketflow.plans import run
+from basketflow.streaming import events as streaming
 
 JOB_MODULES = ["purchases", "blocks", "event_log", "snapshots", "catalog", "generate", "streams"]
 
@@ -31,7 +36,12 @@ def _find_job(name: str):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="basketflow")
     parser.add_argument("job", help="run-reports, or the name of a job such as top_countries")
-    parser.add_argument("--data", required=True, help="folder holding the tables (<name>.parquet)")
+    parser.add_argument("--data", help="folder holding the tables (<name>.parquet)")
+    parser.add_argument("--source", help="stream-land: folder where new text files of event lines arrive")
+    parser.add_argument("--out", help="stream-land: landing folder")
+    parser.add_argument("--checkpoint", help="stream-land: checkpoint folder (shared storage)")
+    parser.add_argument("--by", choices=["arrival", "purchase"], default="arrival")
+    parser.add_argument("--every", type=int, default=0, help="stream-land: seconds between batches; 0 = drain and stop")
     parser.add_argument("--lines", nargs="*", help="landed text files or globs to read instead of event_lines")
     parser.add_argument("-n", type=int, default=10, help="report size")
     parser.add_argument("--jdbc-url")
@@ -43,6 +53,22 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"basketflow {args.job}").getOrCreate()
+    if args.job == "stream-land":
+        if not (args.source and args.out and args.checkpoint):
+            raise SystemExit("stream-land needs --source, --out and --checkpoint")
+        trigger = {"processingTime": f"{args.every} seconds"} if args.every else {"availableNow": True}
+        lines = streaming.read_line_stream(spark, args.source, file_format="text", schema="value STRING")
+        if args.by == "arrival":
+            queries = [streaming.land_by_arrival_day(streaming.stamp_arrival(lines), args.out, args.checkpoint, trigger)]
+        else:
+            queries = streaming.land_by_purchase_day(
+                lines, args.out, f"{args.out.rstrip('/')}_quarantine", args.checkpoint, trigger
+            )
+        for q in queries:
+            q.awaitTermination()
+        return
+    if not args.data:
+        raise SystemExit("--data is required")
     if args.job == "run-reports":
         props = {
             k: v
