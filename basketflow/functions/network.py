@@ -57,15 +57,6 @@ def ip_from_parts(parts: Column, shape: Column) -> Column:
     return F.when(ok, number)
 
 
-def is_ipv4(ip: str | Column) -> Column:
-    """TRUE for exactly four dot-separated octets of 1-3 ASCII digits, each at most 255.
-
-    Same rule as ``IPV4_RE``, checked with string functions (several times
-    faster than the regex on the per-purchase path).
-    """
-    return F.coalesce(ip_number(ip).isNotNull(), F.lit(False))
-
-
 def ip_number(ip: str | Column) -> Column:
     """Unsigned 32-bit number of a dotted IPv4 text, NULL when not valid."""
     return ip_from_parts(ip_parts(ip), ip_shape(ip)).cast("bigint")

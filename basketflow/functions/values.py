@@ -52,11 +52,6 @@ def price_from_text(text: str | Column) -> Column:
     return F.when(is_price_text(text), price_digits(text))
 
 
-def is_time_text(text: str | Column) -> Column:
-    """TRUE when the text is exactly ``yyyy-MM-dd HH:mm:ss`` and names a real time."""
-    return F.coalesce(time_from_text(text).isNotNull(), F.lit(False))
-
-
 def has_time_shape(text: str | Column) -> Column:
     """TRUE when the text is ``dddd-dd-dd dd:dd:dd`` with ASCII digits (no regex)."""
     text = _col(text)
