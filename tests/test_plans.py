@@ -48,3 +48,10 @@ def test_line_split_runs_once(spark):
         df = job(spark, data_dir("sf0.001"))
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("regexp_extract_all") == 1, job.__name__
+
+
+def test_address_and_network_parsed_once_per_side(spark):
+    df = purchases.top_countries(spark, data_dir("sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(client_ip") == 1
+    assert plan.count("RLIKE(network") == 1
