@@ -45,3 +45,30 @@ def test_csv_dimensions_and_country_match(spark, tmp_path):
     assert all_matches == [("a", "Alpha"), ("b", "Alpha"), ("b", "Beta, Republic of"), ("c", 'Gamma "G"')]
     longest = {r["product_name"]: r["country_name"] for r in geo.lookup_country(purchases, blocks, places).collect()}
     assert longest == {"a": "Alpha", "b": "Beta, Republic of", "c": 'Gamma "G"', "d": None, "e": None}
+
+
+def test_spend_on_dirty_lines_under_both_rules(spark, tmp_path):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from basketflow.sources import event_log as ev
+    from tests.test_event_log import DIRTY, PATH
+
+    (tmp_path / "blocks.csv").write_text(BLOCKS, encoding="utf-8")
+    (tmp_path / "places.csv").write_text(PLACES, encoding="utf-8")
+    blocks = read_country_blocks(spark, str(tmp_path / "blocks.csv"))
+    places = read_country_locations(spark, str(tmp_path / "places.csv"))
+    lines = spark.createDataFrame([(v, PATH) for v in DIRTY], "value STRING, file_path STRING")
+    purchases = ev.drop_malformed(lines)
+    every = {
+        r[0]: r[1]
+        for r in geo.match_countries(purchases, blocks, places).groupBy("country_name").agg(F.sum("product_price")).collect()
+    }
+    assert every == {"Alpha": Decimal("199.75"), "Beta, Republic of": Decimal("99.50"), 'Gamma "G"': Decimal("7.00")}
+    longest = {
+        r[0]: r[1]
+        for r in geo.lookup_country(purchases, blocks, places).where("country_name IS NOT NULL")
+        .groupBy("country_name").agg(F.sum("product_price")).collect()
+    }
+    assert longest == {"Alpha": Decimal("100.25"), "Beta, Republic of": Decimal("99.50"), 'Gamma "G"': Decimal("7.00")}
