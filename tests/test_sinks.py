@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketflow.plans import catalog, export
 from basketflow.sinks import jdbc
@@ -106,3 +107,7 @@ def test_event_table_shows_only_attached_days(spark, tmp_path):
     attach_partitions(spark, table, missing_day_directories(lines, parts))
     attach_partitions(spark, table, missing_day_directories(lines, parts))
     assert sorted(r["product_name"] for r in event_table_purchases(spark, table).collect()) == ["A", "B", "C"]
+    one_day = event_table_purchases(spark, table).where(F.col("date_tag") == "2019-05-14")
+    assert [r["product_name"] for r in one_day.collect()] == ["C"]
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date_tag" in plan  # the day filter prunes partitions at the scan
