@@ -4,6 +4,10 @@
 lines arrive as text files, stamps each line's arrival time and appends it
 to one directory per arrival (or, with ``--by purchase``, purchase) day.
 
+``stream-parse`` continuously parses text files landed under ``--source`` (both
+day-directory layouts) into a typed purchase table at ``--out``, sending
+rejected lines with their reason to ``--quarantine``.
+
 ``run-reports`` is the scheduled job: it loads the landed lines once, sets
 rejected lines aside, prints the purchase count and the top categories,
 products and countries, and (with ``--jdbc-url``) exports the three top
@@ -40,6 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--source", help="stream-land: folder where new text files of event lines arrive")
     parser.add_argument("--out", help="stream-land: landing folder")
     parser.add_argument("--checkpoint", help="stream-land: checkpoint folder (shared storage)")
+    parser.add_argument("--quarantine", help="stream-parse: folder for rejected lines")
     parser.add_argument("--by", choices=["arrival", "purchase"], default="arrival")
     parser.add_argument("--every", type=int, default=0, help="stream-land: seconds between batches; 0 = drain and stop")
     parser.add_argument("--lines", nargs="*", help="landed text files or globs to read instead of event_lines")
@@ -67,6 +72,14 @@ def main(argv: list[str] | None = None) -> None:
         for q in queries:
             q.awaitTermination()
         return
+    if args.job == "stream-parse":
+        if not (args.source and args.out and args.quarantine and args.checkpoint):
+            raise SystemExit("stream-parse needs --source, --out, --quarantine and --checkpoint")
+        trigger = {"processingTime": f"{args.every} seconds"} if args.every else {"availableNow": True}
+        lines = streaming.read_landed_line_stream(spark, args.source)
+        for q in streaming.parse_with_quarantine(lines, args.out, args.quarantine, args.checkpoint, trigger):
+            q.awaitTermination()
+        return
     if not args.data:
         raise SystemExit("--data is required")
     if args.job == "run-reports":
