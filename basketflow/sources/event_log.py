@@ -49,9 +49,11 @@ def landing_day(file_path: str | Column) -> Column:
         & (F.length(F.translate(ymd, "0123456789", "")) == 2)
     )
     key_tail = F.substring_index(fp, "/date_tag=", -1)  # D/<file> in the keyed layout
+    key = F.substring_index(key_tail, "/", 1)
+    direct = F.concat(key, F.lit("/"), F.substring_index(key_tail, "/", -1)) == key_tail  # file right inside
     return (
         F.when(dated, F.replace(ymd, F.lit("/"), F.lit("-")))
-        .when(F.instr(fp, "/date_tag=") > 0, F.substring_index(key_tail, "/", 1))
+        .when((F.instr(fp, "/date_tag=") > 0) & direct, key)
         .cast("string")
     )
 

@@ -77,6 +77,7 @@ def test_landing_day_layouts(spark):
         ("hdfs://nn:8020/events/2025/06/02/FlumeData.1", "2025-06-02"),
         ("hdfs://nn:8020/events/date_tag=2025-06-03/part-0000.txt", "2025-06-03"),
         ("file:/tmp/x/events/2025/6/02/f", None),
+        ("file:/tmp/x/events/date_tag=2025-06-03/sub/f", None),
     ]
     df = spark.createDataFrame(paths, "file_path STRING, want STRING")
     for r in df.select("want", ev.landing_day("file_path").alias("got")).collect():
