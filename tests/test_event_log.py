@@ -7,6 +7,8 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from basketflow.sinks.event_log import read_landed_text, to_event_lines, write_event_log
@@ -134,3 +136,26 @@ def test_day_glob_reads_only_the_given_days(spark, tmp_path):
     lines = ev.read_event_log(spark, ev.day_glob(str(root), ["2019-05-14"]))
     got = sorted((r["value"], r["date_tag"]) for r in ev.scan_event_log(lines).collect())
     assert got == [("y", "2019-05-14"), ("z", "2019-05-14")]
+
+
+TEXT = st.text(
+    alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\n\r"), max_size=12
+) | st.sampled_from(["\\N", "\\", ",", "\\,", "a\\\\,b", " "])
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(TEXT | st.none(), TEXT | st.none(), TEXT | st.none()), min_size=1, max_size=20))
+def test_escape_then_parse_is_the_identity(spark, rows):
+    """Writing any text fields as a line and parsing the line gives the fields back."""
+    import datetime
+
+    data = [(a, Decimal("12.30"), datetime.datetime(2025, 6, 1, 8, 0, 0), b, c, "2025-06-01") for a, b, c in rows]
+    df = spark.createDataFrame(
+        data,
+        "product_name STRING, product_price DECIMAL(18,2), purchase_date TIMESTAMP_NTZ, "
+        "product_category STRING, client_ip STRING, date_tag STRING",
+    )
+    lines = to_event_lines(df).withColumn("file_path", F.lit("x/events/2025/06/01/f"))
+    back = ev.with_parsed(lines).select(*ev.PURCHASE_COLUMNS, "reject_reason").collect()
+    assert [tuple(r)[:5] for r in back] == [d[:5] for d in data]
+    assert all(r["reject_reason"] is None for r in back)
