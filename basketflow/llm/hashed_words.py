@@ -44,7 +44,15 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def mixed_number(x: int) -> int:
+    """``mixed`` for one Python number."""
+    x = (x ^ (x >> 30)) * 0xBF58476D1CE4E5B9 % 2**64
+    x = (x ^ (x >> 27)) * 0x94D049BB133111EB % 2**64
+    return x ^ (x >> 31)
+
+
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash's base, and of its inverse."""
     if len(_POWERS.get("up", ())) < n:
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
             steps = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
@@ -82,7 +90,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WOR
     starts, ends = runs[:-1], runs[1:]
     real = kind[starts] != 0
     starts, ends = starts[real], ends[real]
-    up, down = _powers(n + 1)
+    up, down = powers(n + 1)
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[:n], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets), starts
