@@ -11,7 +11,7 @@ from basketflow.plans import purchases
 from basketflow.plans import sql_views as V
 from basketflow.session import new_work_dir
 from basketflow.sinks import catalog
-from basketflow.sources import tables
+from basketflow.sources import geo_files, tables
 
 REPORTS = {
     "top_categories": ("product_category", "purchase_count"),
@@ -42,17 +42,21 @@ def load_geo_dimensions(
     blocks_table: str = "network_blocks",
     places_table: str = "network_places",
     rejects_path: str | None = None,
+    block_files: str | list[str] | None = None,
+    place_files: str | list[str] | None = None,
 ) -> DataFrame:
-    """Replace the block and place tables; invalid networks are set aside with their text.
+    """Replace the managed block and place tables; invalid networks are set aside with their text.
+
+    The published CSV files are read if given, else the tables in ``data_dir``.
 
     The block table keeps the stored columns plus prefix_len, ip_lo and ip_hi,
     for valid networks only. ``rejects_path`` must not exist yet (default: a
     fresh folder). Returns the block table.
     """
-    blocks = geo.with_network_range(tables.geo_blocks(spark, data_dir))
+    blocks = geo.with_network_range(geo_files.blocks(spark, data_dir, block_files))
     bad = blocks.where(F.col("prefix_len").isNull()).select(*geo.BLOCK_COLUMNS)
     bad.write.parquet(rejects_path or new_work_dir(spark, "invalid-networks"))
-    catalog.replace_table(tables.geo_places(spark, data_dir), places_table)
+    catalog.replace_table(geo_files.places(spark, data_dir, place_files), places_table)
     return catalog.replace_table(blocks.where(F.col("prefix_len").isNotNull()), blocks_table)
 
 
@@ -77,6 +81,9 @@ def attach_missing_partitions(
     """
     missing = catalog.missing_day_directories(lines, attached)
     if table is not None:
+        path = new_work_dir(spark, "missing-days")
+        missing.write.parquet(path)
+        missing = spark.read.parquet(path)
         catalog.attach_partitions(spark, table, missing)
     return missing
 

@@ -17,15 +17,12 @@ from basketflow.session import new_work_dir
 from basketflow.sinks.event_log import read_landed_text
 from basketflow.sinks.event_log import write_event_log as write_event_log_files
 from basketflow.sources import event_log as ev
-from basketflow.operators import ranges as R
-from basketflow.operators.repeats import repeat_candidates
-from basketflow.operators.spread import spread
 from basketflow.plans import sql_views as V
 from basketflow.sources import tables
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(tables.event_lines(spark, data_dir))
+    return tables.event_lines(spark, data_dir)
 
 
 def _valid(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
@@ -111,18 +108,9 @@ def event_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def redelivered_lines(
-    spark: SparkSession, data_dir: str, max_broadcast_rows: int = R.DEFAULT_MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Non-empty line texts found in two or more files: batches delivered twice.
-
-    A first pass finds candidate texts by a 64-bit hash per file (see
-    ``operators.repeats``), so the shuffle carries hashes and file names rather
-    than every line's text; the exact pass over the candidates decides the
-    result.
-    """
+def redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty line texts found in two or more files: batches delivered twice."""
     lines = _lines(spark, data_dir).where(F.col("value") != "").select("value", "file_path", "ingest_time")
-    lines = repeat_candidates(lines, ["value"], across="file_path", max_broadcast_rows=max_broadcast_rows)
     per_file = lines.groupBy("value", "file_path").agg(
         F.count(F.lit(1)).alias("_copies"), F.min("ingest_time").alias("_first"), F.max("ingest_time").alias("_last")
     )

@@ -18,8 +18,6 @@ from basketflow.functions.values import TOTAL_TYPE, day_dir, day_tag, price_cent
 from basketflow.operators import geo
 from basketflow.operators import ranges as R
 from basketflow.operators.intervals import interval_summary
-from basketflow.operators.repeats import repeat_candidates
-from basketflow.operators.spread import spread
 from basketflow.operators.topn import top_n, top_n_per_group
 from basketflow.plans import sql_views as V
 from basketflow.sources import tables
@@ -27,19 +25,17 @@ from basketflow.sources import tables
 PURCHASE_COLUMNS = ["product_name", "product_price", "purchase_date", "product_category", "client_ip", "date_tag"]
 
 
-def _records(spark: SparkSession, data_dir: str, per_row_work: bool = False) -> DataFrame:
-    """The purchase table; spread first when each row gets costly work (address parsing)."""
-    df = tables.purchase_records(spark, data_dir)
-    return spread(df) if per_row_work else df
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.purchase_records(spark, data_dir)
 
 
-def _purchases(spark: SparkSession, data_dir: str, per_row_work: bool = False) -> DataFrame:
-    return geo.valid_purchases(_records(spark, data_dir, per_row_work))
+def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.valid_purchases(_records(spark, data_dir))
 
 
 def _matches(spark: SparkSession, data_dir: str, place_columns=("country_name",), block_columns=()) -> DataFrame:
     return geo.match_countries(
-        _purchases(spark, data_dir, per_row_work=True),
+        _purchases(spark, data_dir),
         tables.geo_blocks(spark, data_dir),
         tables.geo_places(spark, data_dir),
         place_columns=place_columns,
@@ -228,9 +224,8 @@ def duplicate_purchase_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     is the trace of a batch loaded twice.
     """
     records = _records(spark, data_dir)
-    candidates = repeat_candidates(records, PURCHASE_COLUMNS)
     return (
-        candidates.groupBy(*PURCHASE_COLUMNS)
+        records.groupBy(*PURCHASE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
@@ -244,7 +239,7 @@ def cidr_join(spark: SparkSession, data_dir: str, bucket_bits: int = 16) -> Data
     blocks = geo.valid_blocks(tables.geo_blocks(spark, data_dir)).select(
         F.col("network"), F.col("geoname_id"), F.col("prefix_len"), "ip_lo", "ip_hi"
     )
-    purchases = geo.with_ip(_records(spark, data_dir, per_row_work=True))
+    purchases = geo.with_ip(_records(spark, data_dir))
     joined = R.range_join(purchases, "_ip", blocks, "inner", bucket_bits)
     return joined.select(*PURCHASE_COLUMNS, "network", "geoname_id", "prefix_len")
 
@@ -314,7 +309,7 @@ def proxy_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
         .where((F.col("is_anonymous_proxy") == 1) | (F.col("is_satellite_provider") == 1))
         .select("network", "is_anonymous_proxy", "is_satellite_provider", "ip_lo", "ip_hi")
     )
-    purchases = geo.with_ip(_purchases(spark, data_dir, per_row_work=True)).select("_ip", "product_price")
+    purchases = geo.with_ip(_purchases(spark, data_dir)).select("_ip", "product_price")
     joined = R.range_join(purchases, "_ip", flagged, "inner")
     return joined.groupBy("network", "is_anonymous_proxy", "is_satellite_provider").agg(
         F.count(F.lit(1)).alias("purchases"), F.sum("product_price").cast(TOTAL_TYPE).alias("spent_total")
@@ -327,7 +322,7 @@ def proxy_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase record once, with the country of its most specific named block."""
     return geo.lookup_country(
-        _records(spark, data_dir, per_row_work=True),
+        _records(spark, data_dir),
         tables.geo_blocks(spark, data_dir),
         tables.geo_places(spark, data_dir),
     ).select(*PURCHASE_COLUMNS, "country_name")
@@ -335,7 +330,7 @@ def lookup_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_countries_longest_prefix(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     located = geo.lookup_country(
-        _purchases(spark, data_dir, per_row_work=True),
+        _purchases(spark, data_dir),
         tables.geo_blocks(spark, data_dir),
         tables.geo_places(spark, data_dir),
     )
@@ -369,7 +364,7 @@ def unlocated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = summary.select(
         F.col("start").alias("ip_lo"), F.col("end").alias("ip_hi"), "_has_id", "_has_known", "_has_name"
     )
-    purchases = geo.with_ip(_purchases(spark, data_dir, per_row_work=True)).select("_ip", "product_price")
+    purchases = geo.with_ip(_purchases(spark, data_dir)).select("_ip", "product_price")
     looked = R.range_join(purchases, "_ip", summary, "left", exploded_rows=bound)
     reason = (
         F.when(F.col("_ip").isNull(), "invalid_address")

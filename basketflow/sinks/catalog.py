@@ -3,8 +3,7 @@
 The event table is a text table partitioned by ``date_tag`` whose partitions
 point at the landed day directories; the files are never moved or copied,
 and a day is visible only once its directory is attached. Tables written by
-jobs get a fresh location under the shared checkpoint folder on every run,
-so replacing a table never collides with files of an earlier run.
+jobs are managed: the catalog owns their files and drops them with the table.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.session import new_work_dir
 from basketflow.sources import event_log as ev
 
 _NAME_RE = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
@@ -78,13 +76,6 @@ def missing_day_directories(lines: DataFrame, attached: DataFrame) -> DataFrame:
 
 
 def replace_table(df: DataFrame, table: str) -> DataFrame:
-    """Replace a catalog table's contents with ``df`` and return the stored table.
-
-    The data goes to a fresh folder under the checkpoint root and the table is
-    re-pointed at it, so an earlier run's files are never overwritten and never
-    block the write.
-    """
-    spark = df.sparkSession
-    path = new_work_dir(spark, f"table-{table.replace('.', '_')}")
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(_check_name(table))
-    return spark.table(table)
+    """Replace a managed table's contents with ``df`` and return the stored table."""
+    df.write.mode("overwrite").format("parquet").saveAsTable(_check_name(table))
+    return df.sparkSession.table(table)

@@ -29,7 +29,8 @@ FIELD_COUNT = "field_count"
 BAD_PRICE = "bad_price"
 BAD_DATE = "bad_date"
 
-
+#: How the names of files end that the ingest agent has not finished.
+UNFINISHED = ".tmp"
 
 def landing_day(file_path: str | Column) -> Column:
     """Landing day of a file from its path, in either directory layout.
@@ -70,12 +71,17 @@ def day_directory(file_path: str | Column) -> Column:
 def read_event_log(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read landed text files as (value, file_path), one row per line.
 
-    Lines are split on ``\\n`` only, so a carriage return stays part of its line.
+    A path may name files, day directories or the log's root: files are found
+    at any depth, whichever directory layout they are in. Files that the
+    ingest agent is still writing (``*.tmp``) are left out; they come back
+    under their final name. Lines are split on ``\\n`` only, so a carriage return stays part of its line.
     """
     return (
         spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", True)
         .text(paths)
         .select("value", F.col("_metadata.file_path").alias("file_path"))
+        .where(~F.col("file_path").endswith(UNFINISHED))
     )
 
 

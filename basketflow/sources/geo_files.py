@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketflow.sources.tables import GEO_BLOCKS, GEO_PLACES, SCHEMAS
+from basketflow.sources.tables import GEO_BLOCKS, GEO_PLACES, SCHEMAS, geo_blocks, geo_places
 
 
 def _read(spark: SparkSession, path: str | list[str], schema: str) -> DataFrame:
@@ -33,3 +33,13 @@ def read_country_blocks(spark: SparkSession, path: str | list[str]) -> DataFrame
 def read_country_locations(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Place file: geoname_id, locale, continent code and name, country code and name, EU flag."""
     return _read(spark, path, SCHEMAS[GEO_PLACES])
+
+
+def blocks(spark: SparkSession, data_dir: str, files: str | list[str] | None = None) -> DataFrame:
+    """Network blocks from published CSV files if given, else from the data folder."""
+    return read_country_blocks(spark, files) if files else geo_blocks(spark, data_dir)
+
+
+def places(spark: SparkSession, data_dir: str, files: str | list[str] | None = None) -> DataFrame:
+    """Places from published CSV files if given, else from the data folder."""
+    return read_country_locations(spark, files) if files else geo_places(spark, data_dir)

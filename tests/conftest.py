@@ -38,6 +38,7 @@ def spark():
         .appName("basketflow-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="warehouse-"))
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
