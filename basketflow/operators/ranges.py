@@ -31,6 +31,9 @@ DEFAULT_BUCKET_BITS = 16
 MAX_BUCKET_BITS = 16
 # About 64 bytes per exploded range row, so the default bounds a broadcast near 128 MB.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+#: Without a broadcast, each bucket is joined in so many parts, so that a hot address is not one task's work.
+SALTS = 16
 CHUNK_BITS = 12
 _CHUNK_SHIFT = 32 - CHUNK_BITS
 _CHUNK_SIZE = 1 << _CHUNK_SHIFT
@@ -86,15 +89,21 @@ def range_join(
         raise ValueError(f"bucket_bits must be between 1 and {MAX_BUCKET_BITS}")
     shift = 32 - bucket_bits
     right = bucketed(ranges, bucket_bits)
-    if max_broadcast_rows > 0:
-        exploded = exploded_rows if exploded_rows is not None else bucket_rows(ranges, bucket_bits)
-        if exploded <= max_broadcast_rows:
-            right = F.broadcast(right)
     left = points.withColumn("_pbucket", _shr(F.col(ip), shift))
-    cond = (left["_pbucket"] == right["_bucket"]) & left[ip].between(right["ip_lo"], right["ip_hi"])
-    joined = left.join(right, cond, how)
+    exploded = exploded_rows
+    if max_broadcast_rows > 0 and exploded is None:
+        exploded = bucket_rows(ranges, bucket_bits)
+    if max_broadcast_rows > 0 and exploded <= max_broadcast_rows:
+        right = F.broadcast(right)
+        same = left["_pbucket"] == right["_bucket"]
+    else:
+        # Rows of one hot address (or of none) differ in their other columns, which spread them.
+        left = left.withColumn("_psalt", F.pmod(F.xxhash64(*points.columns), F.lit(SALTS)).cast("int"))
+        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        same = (left["_pbucket"] == right["_bucket"]) & (left["_psalt"] == right["_salt"])
+    joined = left.join(right, same & left[ip].between(right["ip_lo"], right["ip_hi"]), how)
     keeps_right = how not in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti")
-    return joined.drop("_pbucket", *(["_bucket"] if keeps_right else []))
+    return joined.drop("_pbucket", "_psalt", *(["_bucket", "_salt"] if keeps_right else []))
 
 
 def elementary_intervals(ranges: DataFrame) -> DataFrame:

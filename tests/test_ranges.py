@@ -90,3 +90,22 @@ def test_lookup_without_broadcast_gives_the_same_rows(spark):
     a = Counter(tuple(r) for r in geo.lookup_country(purchases, blocks, places).collect())
     b = Counter(tuple(r) for r in geo.lookup_country(purchases, blocks, places, max_broadcast_rows=0).collect())
     assert a == b and sum(a.values()) == purchases.count()
+
+
+def test_hot_address_is_spread_without_broadcast(spark):
+    """A tenth of the rows share one address; with shuffles only, they still land in several tasks."""
+    points = spark.range(20_000).select("id", F.when(F.col("id") % 10 == 0, 77).when(F.col("id") % 10 > 1, F.col("id") * 100_000).alias("ip"))
+    ranges = spark.createDataFrame([(0, 255, "low"), (70, 80, "inner"), (1 << 20, 1 << 30, "wide")], "ip_lo long, ip_hi long, name string")
+    want = sorted(map(tuple, R.range_join(points, "ip", ranges, "left").select("id", "name").collect()), key=str)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = R.range_join(points, "ip", ranges, "left", max_broadcast_rows=0)
+        tasks = joined.where("ip = 77").select(F.spark_partition_id()).distinct().count()
+        got = sorted(map(tuple, joined.select("id", "name").collect()), key=str)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == want and tasks > 3
