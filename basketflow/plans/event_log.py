@@ -126,6 +126,40 @@ def redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """Files that deliver a batch again: ``file_path`` and ``kept_file``, the earliest file with the same lines.
+
+    Files are compared on their sets of distinct non-empty lines. A set is
+    summed up as its size and two sums over the lines' SHA-256 digests, which
+    do not depend on order, so no file is gathered in one task.
+    """
+    digest = F.sha2("value", 256)
+    part = lambda at: F.sum(F.conv(F.substring(digest, at, 15), 16, 10).cast("decimal(38,0)"))
+    content = (
+        lines.where(F.col("value") != "")
+        .select("file_path", "value")
+        .distinct()
+        .groupBy("file_path")
+        .agg(F.struct(F.count(F.lit(1)).alias("n"), part(1).alias("a"), part(16).alias("b")).alias("content"))
+    )
+    began = lines.groupBy("file_path").agg(F.min("ingest_time").alias("first"))
+    files = content.join(began, "file_path")
+    kept = files.groupBy("content").agg(F.min(F.struct("first", "file_path"))["file_path"].alias("kept_file"))
+    return files.join(kept, "content").where("file_path != kept_file").select("file_path", "kept_file")
+
+
+def drop_redelivered_batches(spark: SparkSession, data_dir: str, dropped_path: str | None = None) -> DataFrame:
+    """Every landed line except those of files that deliver an earlier file's batch again.
+
+    The dropped files are listed with the file each repeats in a new table at
+    ``dropped_path`` (default: a fresh folder).
+    """
+    lines = _lines(spark, data_dir).select("value", "file_path", "ingest_time")
+    path = dropped_path or new_work_dir(spark, "dropped-files")
+    repeated_files(lines).write.parquet(path)
+    return lines.join(spark.read.parquet(path), "file_path", "left_anti").select(*lines.columns)
+
+
 def late_purchases(spark: SparkSession, data_dir: str, days: int = 5) -> DataFrame:
     """Valid purchases that landed more than ``days`` days after their purchase day."""
     # A landing tag that is not a date (possible in the date_tag= layout) gives NULL, not an error.
