@@ -120,8 +120,7 @@ def number_to_ip(number: str | Column) -> Column:
 # SQL body of match_network(ip, network): TRUE when the address lies in the
 # network, FALSE when not, NULL when either is NULL or invalid. Registered as a
 # SQL function so Spark inlines it; no Python worker is involved.
-MATCH_NETWORK_SQL = rf"""
-CREATE OR REPLACE TEMPORARY FUNCTION match_network(ip STRING, network STRING)
+MATCH_NETWORK_SQL = rf"""(ip STRING, network STRING)
 RETURNS BOOLEAN
 RETURN CASE
   WHEN ip RLIKE '{IPV4_RE}' AND network RLIKE '{NETWORK_RE}' THEN
@@ -139,6 +138,11 @@ END
 """
 
 
-def register_match_network(spark) -> None:
-    """Register ``match_network(ip, network)`` as a session SQL function."""
-    spark.sql(MATCH_NETWORK_SQL.replace("\\", "\\\\"))
+def register_match_network(spark, permanent: bool = False) -> None:
+    """Register ``match_network(ip, network)`` as a SQL function.
+
+    It lasts for the session, or with ``permanent`` stays in the catalog's
+    current database, where every later session finds it by name.
+    """
+    kind = "FUNCTION" if permanent else "TEMPORARY FUNCTION"
+    spark.sql(f"CREATE OR REPLACE {kind} match_network" + MATCH_NETWORK_SQL.replace("\\", "\\\\"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.functions.network import in_network, ip_number
+from basketflow.functions.network import in_network, ip_number, register_match_network
 from basketflow.functions.values import TOTAL_TYPE, day_dir, day_tag, price_cents, price_from_cents
 from basketflow.operators import geo
 from basketflow.operators import ranges as R
@@ -412,6 +412,37 @@ def approx_top_products(spark: SparkSession, data_dir: str, support: float = 0.0
     return counts.where(F.col("est_count") >= total * F.lit(support))
 
 
+#: Address ranges that no public client can have.
+RESERVED_NETWORKS = (
+    "0.0.0.0/8", "10.0.0.0/8", "100.64.0.0/10", "127.0.0.0/8", "169.254.0.0/16",
+    "172.16.0.0/12", "192.168.0.0/16", "224.0.0.0/4", "240.0.0.0/4",
+)
+
+
+def permanent_match_network(
+    spark: SparkSession, data_dir: str, networks: tuple[str, ...] = RESERVED_NETWORKS
+) -> DataFrame:
+    """Purchases and spend per listed network, counted in SQL with the catalog's ``match_network``.
+
+    The function is registered permanently, then called from a new session
+    that registers nothing. One scan tests each address against every network.
+    """
+    register_match_network(spark, permanent=True)
+    session = spark.newSession()
+    tests = ", ".join(f"match_network(client_ip, :n{i}) AS m{i}" for i in range(len(networks)))
+    sums = ", ".join(
+        f"struct(:n{i} AS network, count_if(m{i}) AS purchases,"
+        f" CAST(coalesce(sum(product_price) FILTER (WHERE m{i}), 0) AS DECIMAL(28,2)) AS spent_total)"
+        for i in range(len(networks))
+    )
+    tables.purchase_records(session, data_dir).createOrReplaceTempView("purchase_records")
+    return session.sql(
+        f"SELECT inline(totals) FROM (SELECT array({sums}) AS totals"
+        f" FROM (SELECT product_price, {tests} FROM purchase_records))",
+        args={f"n{i}": network for i, network in enumerate(networks)},
+    )
+
+
 # --- DuckDB statements of the results above (run by the test suite) ---------------------
 
 _COLS = "product_name, product_price, purchase_date, product_category, client_ip, date_tag"
@@ -572,3 +603,11 @@ FROM purchases GROUP BY 1"""
 
 DUPLICATE_PURCHASE_ROWS_SQL = f"""
 SELECT {_COLS}, count(*) AS copies FROM purchase_records GROUP BY ALL HAVING count(*) >= 2"""
+
+PERMANENT_MATCH_NETWORK_SQL = f"""WITH listed AS (
+  SELECT n AS network, {V.ip_number_sql("split_part(n, '/', 1)")} AS lo,
+         CAST(1 AS BIGINT) << (32 - CAST(split_part(n, '/', 2) AS INTEGER)) AS size
+  FROM unnest({list(RESERVED_NETWORKS)}) AS t(n)),
+numbered AS (SELECT {V.ip_number_sql("client_ip")} AS ip, product_price FROM purchase_records)
+SELECT network, count(ip) AS purchases, CAST(coalesce(sum(product_price), 0) AS DECIMAL(28,2)) AS spent_total
+FROM listed LEFT JOIN numbered ON ip >= lo AND ip < lo + size GROUP BY network"""

@@ -75,7 +75,10 @@ def missing_day_directories(lines: DataFrame, attached: DataFrame) -> DataFrame:
     return dirs.join(known, "location", "left_anti").select(tag.alias("date_tag"), "location", "lines")
 
 
-def replace_table(df: DataFrame, table: str) -> DataFrame:
+def replace_table(df: DataFrame, table: str, partition: str | None = None) -> DataFrame:
     """Replace a managed table's contents with ``df`` and return the stored table."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(_check_name(table))
+    writer = df.write.mode("overwrite").format("parquet")
+    if partition:
+        writer = writer.partitionBy(partition)
+    writer.saveAsTable(_check_name(table))
     return df.sparkSession.table(table)

@@ -16,6 +16,7 @@ GEO_PLACES = "geo_places"
 PRODUCT_CATALOG = "product_catalog"
 ATTACHED_PARTITIONS = "attached_partitions"
 REPORT_SNAPSHOTS = "report_snapshots"
+GEO_RELEASE_LINES = "geo_release_lines"
 
 
 # Fixed schemas: reading never infers types, and no job is spent reading footers.
@@ -38,6 +39,7 @@ SCHEMAS = {
     REPORT_SNAPSHOTS: (
         "run_id BIGINT, engine STRING, report STRING, item STRING, measure DECIMAL(28,2), exported_at TIMESTAMP_NTZ"
     ),
+    GEO_RELEASE_LINES: "file_name STRING, line_no BIGINT, value STRING",
 }
 
 
@@ -78,3 +80,8 @@ def attached_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, REPORT_SNAPSHOTS)
+
+
+def geo_release_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of a newer release's block and place files: file_name, line_no, value."""
+    return read_table(spark, data_dir, GEO_RELEASE_LINES)
