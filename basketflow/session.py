@@ -25,8 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set: name a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="basketflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="basketflow-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -45,7 +45,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         # Tests run on one machine, so a local scratch folder is the shared folder.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="basketflow-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="basketflow-ckpt-"))
     yield session
 
 
