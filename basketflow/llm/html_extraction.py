@@ -35,6 +35,8 @@ MARKS = frozenset(
 )
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar toolbar".split())
 ARTICLES = frozenset(("article", "main"))
+#: Marks of elements that are articles by their tag alone.
+NO_ARTICLE = frozenset("ad advert advertisement comment comments promo recommended related sponsored".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -70,7 +72,9 @@ class _Lines(HTMLParser):
         if tag in ("p", "li", "td", "th", "tr", "dd", "dt", "option") and self.open and self.open[-1][0] == tag:
             self.open.pop()
         dropped, article = self._state()
-        if tag in ARTICLES and not dropped and not (article and tag == "main"):
+        if tag in ARTICLES and not dropped and self._marked(attrs, NO_ARTICLE):
+            dropped = True
+        elif tag in ARTICLES and not dropped and not (article and tag == "main"):
             if not article:
                 self.articles += 1
                 article = self.articles
@@ -79,10 +83,10 @@ class _Lines(HTMLParser):
         self.open.append((tag, dropped, article))
 
     @staticmethod
-    def _marked(attrs: list[tuple[str, str | None]]) -> bool:
+    def _marked(attrs: list[tuple[str, str | None]], marks: frozenset[str] = MARKS) -> bool:
         for name, value in attrs:
             value = (value or "").lower()
-            if name in ("class", "id") and not MARKS.isdisjoint(re.split(r"[^a-z]+", value)):
+            if name in ("class", "id") and not marks.isdisjoint(re.split(r"[^a-z]+", value)):
                 return True
             if name == "role" and value in ROLES or name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
@@ -107,10 +111,10 @@ class _Lines(HTMLParser):
 
 
 def content_clusters(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
-    """Which lines lie in content clusters: their smoothed text-to-tag ratio reaches the threshold, the mean ratio."""
+    """Which lines lie in content clusters: their smoothed text-to-tag ratio reaches the threshold, half the mean ratio."""
     ratios = lengths / np.maximum(tags, 1)
     smooth = np.convolve(np.pad(ratios, 3, mode="edge"), _KERNEL, mode="valid")
-    return smooth >= min(ratios.mean(), smooth.max())
+    return smooth >= ratios.mean() / 2
 
 
 def main_text(html: str | None) -> str:

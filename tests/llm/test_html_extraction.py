@@ -29,6 +29,16 @@ def test_short_article_wins_over_long_surroundings():
     assert main_text("<div>" + "words around it " * 50 + "</div><article>Yes.</article>") == "Yes."
 
 
+def test_comments_marked_up_as_articles_go():
+    comment = '<article class="comment">' + "A made-up reader writes a lot. " * 20 + "</article>"
+    assert main_text(f"<article><h1>T</h1><p>Short.</p>{comment}</article>{comment}") == "T Short."
+
+
+def test_short_paragraphs_of_an_unmarked_page_stay():
+    first, last = "One long paragraph that goes on and on for a while.", "Another paragraph with many more words in it."
+    assert main_text(f"<div><p>{first}</p><p>Yes.</p><p>{last}</p></div>") == f"{first} Yes. {last}"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain words", "<p>open <b>tags", "<<>>&", "<!-- never closed", "<article>" + "<div>" * 3_000 + "deep", "<p>" + "w " * 300_000]
     df = spark.createDataFrame([(p,) for p in pages], "html string")
