@@ -27,15 +27,14 @@ from basketflow.llm.hashed_words import mixed, odd_numbers, shingle_sets, text_s
 from basketflow.llm.storage import written
 from basketflow.sources.tables import read_table
 
-#: Two sets are linked when they share this many hundredths of their union.
+#: Two sets are linked when they share this many hundredths of their union, unless the caller says otherwise.
 SIMILARITY = 85
 
-#: Signature values per band and permutations. At the threshold, a pair shares
-#: none of the 26 bands with a probability of 5 in a million.
-BAND_ROWS = 6
-PERMUTATIONS = 78
-_TURNS = odd_numbers(11, PERMUTATIONS)
-_BAND = odd_numbers(12, BAND_ROWS)
+#: Most values in a signature, and how often a pair at the threshold may share no band.
+VALUES = 160
+MISSED = 5e-6
+_TURNS = odd_numbers(11, VALUES // 2)
+_BAND = odd_numbers(12, VALUES)
 
 #: Documents compared in one task at a time.
 UNIT = 800
@@ -43,28 +42,39 @@ UNIT = 800
 SIGNATURE = "key long, n_shingles long, digest binary, bands array<long>"
 
 
-def band_keys(sets: list[np.ndarray]) -> np.ndarray:
+def band_rows(similarity: int) -> int:
+    """Signature values per band: as many as still find all but MISSED of the pairs at ``similarity`` hundredths."""
+    fitting = [n for n in range(1, VALUES + 1) if (1 - (similarity / 100) ** n) ** (VALUES // n) <= MISSED]
+    if not fitting or similarity > 100:
+        raise ValueError(f"similarity must be from 8 to 100 hundredths, not {similarity}")
+    return fitting[-1]
+
+
+def band_keys(sets: list[np.ndarray], similarity: int = SIMILARITY) -> np.ndarray:
     """One row of band keys per non-empty set: bands of smallest values, then of largest."""
+    rows = band_rows(similarity)
+    used = VALUES // rows * rows
+    turns = _TURNS[: (used + 1) // 2]
     values = np.concatenate(sets)
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
-    low = np.empty((PERMUTATIONS, len(sets)), dtype=np.uint64)
+    low = np.empty((len(turns), len(sets)), dtype=np.uint64)
     high = np.empty_like(low)
-    for i, turn in enumerate(_TURNS):
+    for i, turn in enumerate(turns):
         turned = values * turn
         turned ^= turned >> np.uint64(32)
         np.minimum.reduceat(turned, starts, out=low[i])
         np.maximum.reduceat(turned, starts, out=high[i])
-    both = np.concatenate([low, high]).reshape(-1, BAND_ROWS, len(sets))
-    keys = (both * _BAND[None, :, None]).sum(axis=1, dtype=np.uint64)
+    both = np.concatenate([low, high])[:used].reshape(-1, rows, len(sets))
+    keys = (both * _BAND[None, :rows, None]).sum(axis=1, dtype=np.uint64)
     return mixed(keys + np.arange(len(keys), dtype=np.uint64)[:, None]).T
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, end, data, offsets in text_slices(batch.column(1)):
             sets = shingle_sets(data, offsets)
             full = [s for s in sets if len(s)]
-            keys = iter(band_keys(full).view(np.int64)) if full else iter(())
+            keys = iter(band_keys(full, similarity).view(np.int64)) if full else iter(())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(first, end - first),
@@ -118,14 +128,14 @@ def _groups(linked: np.ndarray) -> Iterator[np.ndarray]:
                 yield np.flatnonzero(inside)
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     """Links inside each unit, from rows of (unit, key, text) in order of unit: one per document and unit at most."""
     unit, keys, sets = None, [], []
 
     def found() -> Iterator[pa.RecordBatch]:
         a, b = [], []
         if len(sets) > 1:
-            for group in _groups(linked_sets(sets)):
+            for group in _groups(linked_sets(sets, similarity)):
                 least = min(keys[i] for i in group)
                 a += [keys[i] for i in group]
                 b += [least] * len(group)
@@ -171,17 +181,18 @@ def _units(nodes: DataFrame) -> DataFrame:
     return small.union(split)
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: int = SIMILARITY) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    ``component_id`` is the smallest key that can be reached over links, the
+    Two texts are linked when they share ``similarity`` hundredths of their
+    shingles. ``component_id`` is the smallest key that can be reached over links, the
     document itself included; the document with that key is ``kept``. Texts
     without words (null, empty) have no shingles and no links. Rows with one
     key are one document; rows without a key join the group of their equals,
     and form none of their own (null).
     """
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    signed = written(texts.mapInArrow(_signatures, SIGNATURE), "signatures")
+    signed = written(texts.mapInArrow(lambda batches: _signatures(batches, similarity), SIGNATURE), "signatures")
     distinct = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("key"), F.first("bands").alias("bands"))
     distinct = written(distinct.where("key IS NOT NULL"), "distinct-sets")
     units = _units(distinct.select("key", "bands"))
@@ -190,7 +201,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .select("unit", "key", "text")
         .repartition("unit")
         .sortWithinPartitions("unit")
-        .mapInArrow(_links, "a long, b long")
+        .mapInArrow(lambda batches: _links(batches, similarity), "a long, b long")
     )
     joined = connected_components(links).withColumnRenamed("node", "key")
     classes = distinct.join(joined, "key", "left").select("digest", F.coalesce("component", "key").alias("component"))

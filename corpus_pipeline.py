@@ -14,6 +14,9 @@ from basketflow.llm import decontamination, exact_dedup, near_dedup, pieces, qua
 from basketflow.llm.storage import written
 from basketflow.sources.tables import read_table
 
+#: Hundredths of their five-word shingles that two documents share at least, to count as near copies.
+NEAR_COPY = 80
+
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
@@ -32,7 +35,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _without(docs, near_dedup.near_duplicates(docs).where("NOT kept"))
+    return _without(docs, near_dedup.near_duplicates(docs, similarity=NEAR_COPY).where("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

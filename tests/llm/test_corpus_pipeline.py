@@ -32,3 +32,10 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
     plain = {i for i, _, q in made_up(400) if q}
     assert len(left & plain) > 0.98 * len(plain) and len(left & (set(range(400)) - plain)) < 15
     assert all(r.lossless for r in result)
+
+
+def test_near_copies_from_four_fifths_on_go(spark, tmp_path):
+    words = sentence(9_010, 204).split()
+    near = [f"new{i}" if i in (30, 80, 130, 180) else w for i, w in enumerate(words)]  # shares 180 of 220 shingles
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).collect()] == [1]

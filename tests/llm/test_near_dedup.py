@@ -15,7 +15,7 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def by_hand(rows):
+def by_hand(rows, similarity=85):
     """Components by comparing every pair."""
     sets = [(i, shingles(t)) for i, t in rows]
     parent = {i: i for i, _ in sets}
@@ -27,7 +27,7 @@ def by_hand(rows):
 
     for n, (i, a) in enumerate(sets):
         for j, b in sets[:n]:
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= similarity * len(a | b):
                 x, y = sorted((top(i), top(j)))
                 parent[y] = x
     return {i: (len(s), top(i)) for i, s in sets}
@@ -54,6 +54,21 @@ def test_matches_all_pairs(spark, monkeypatch, unit):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_lower_similarity_links_more(spark):
+    bases = [sentence(50 + i, 200) for i in range(40)]
+    texts = bases + [edited(t, 4, i) for i, t in enumerate(bases)]
+    docs = documents(spark, texts).where("doc_id IS NOT NULL")
+    rows = [(r.doc_id, r.text) for r in docs.collect()]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, similarity=80).collect()}
+    assert got == by_hand(rows, 80) != by_hand(rows)
+
+
+def test_bands_suit_the_similarity():
+    assert [near_dedup.band_rows(s) for s in (85, 80)] == [6, 5]
+    with pytest.raises(ValueError):
+        near_dedup.band_rows(5)
+
+
 def test_rows_without_id_and_empty_table(spark):
     got = near_duplicates(documents(spark)).where("doc_id IS NULL").collect()
     assert [(r.component_id, r.kept) for r in got] == [(None, False)]
