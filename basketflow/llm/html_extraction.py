@@ -3,7 +3,8 @@
 The standard library's parser streams a page as events. They are gathered
 into lines (blocks of text), each with its text-to-tag ratio; ratios are
 smoothed with a Gaussian, and neighbouring lines above the threshold form the
-clusters in which the main text lies. If the page marks its articles, the one
+clusters in which the main text lies. A container that holds such lines keeps
+its short paragraphs and all between them. If the page marks its articles, the one
 with the most clustered text is taken whole, so that its short paragraphs stay.
 """
 
@@ -41,6 +42,13 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 
+#: Elements that are one piece of the text of the container around them.
+PIECES = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd".split())
+
+#: Characters per tag from which a line is running text, however long it is; and the share of the page's usual ratio that content reaches.
+RUNNING = 40
+SHARE = 0.25
+
 #: Standard deviation of the smoothing, in lines.
 SIGMA = 1.0
 _REACH = np.arange(-3, 4)
@@ -48,20 +56,21 @@ _KERNEL = np.exp(-(_REACH**2) / (2 * SIGMA**2)) / np.exp(-(_REACH**2) / (2 * SIG
 
 
 class _Lines(HTMLParser):
-    """Collects ``lines`` of [text parts, tags, number of the article around it or 0]."""
+    """Collects ``lines`` of [text parts, tags, number of the article around it or 0, number of its container, whether it has a link]."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, inside something dropped, article
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, inside something dropped, article, container
         self.articles = 0
-        self.lines: list[list] = [[[], 0, 0]]
+        self.containers = 0
+        self.lines: list[list] = [[[], 0, 0, 0, False]]
 
-    def _state(self) -> tuple[bool, int]:
-        return self.open[-1][1:] if self.open else (False, 0)
+    def _state(self) -> tuple[bool, int, int]:
+        return self.open[-1][1:] if self.open else (False, 0, 0)
 
     def _line(self) -> None:
         if self.lines[-1][0]:
-            self.lines.append([[], 0, 0])
+            self.lines.append([[], 0, 0, 0, False])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -71,7 +80,10 @@ class _Lines(HTMLParser):
             return
         if tag in ("p", "li", "td", "th", "tr", "dd", "dt", "option") and self.open and self.open[-1][0] == tag:
             self.open.pop()
-        dropped, article = self._state()
+        dropped, article, container = self._state()
+        if tag not in INLINE and tag not in PIECES:
+            self.containers += 1
+            container = self.containers
         if tag in ARTICLES and not dropped and self._marked(attrs, NO_ARTICLE):
             dropped = True
         elif tag in ARTICLES and not dropped and not (article and tag == "main"):
@@ -80,7 +92,7 @@ class _Lines(HTMLParser):
                 article = self.articles
         elif not dropped:
             dropped = tag in DROPPED or tag == "header" and not article or tag not in ("html", "body") and self._marked(attrs)
-        self.open.append((tag, dropped, article))
+        self.open.append((tag, dropped, article, container))
 
     @staticmethod
     def _marked(attrs: list[tuple[str, str | None]], marks: frozenset[str] = MARKS) -> bool:
@@ -104,17 +116,34 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        dropped, article = self._state()
+        dropped, article, container = self._state()
         if not dropped:
-            self.lines[-1][0].append(data)
-            self.lines[-1][2] = article
-
-
-def content_clusters(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
-    """Which lines lie in content clusters: their smoothed text-to-tag ratio reaches the threshold, half the mean ratio."""
-    ratios = lengths / np.maximum(tags, 1)
+            line = self.lines[-1]
+            line[0].append(data)
+            line[2:4] = article, container
+            line[4] = line[4] or any(x[0] == "a" for x in self.open[-3:])
+
+
+def content_clusters(lengths: np.ndarray, tags: np.ndarray, containers: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """Which lines are content.
+
+    Ratios of text to tags count up to RUNNING, so that one long line cannot
+    raise the threshold for others; it is a share of their mean over the
+    page's text. Smoothed ratios above it form clusters. Around lines that
+    reach it themselves, their container keeps all lines from the first to
+    the last of them, and its own lines without links.
+    """
+    ratios = np.minimum(lengths / np.maximum(tags, 1), RUNNING)
+    threshold = SHARE * np.average(ratios, weights=lengths)
     smooth = np.convolve(np.pad(ratios, 3, mode="edge"), _KERNEL, mode="valid")
-    return smooth >= ratios.mean() / 2
+    inside = smooth >= threshold
+    sure = np.flatnonzero(inside & (ratios >= threshold))
+    held, first = np.unique(containers[sure], return_index=True)
+    last = len(sure) - 1 - np.unique(containers[sure][::-1], return_index=True)[1]
+    steps = np.zeros(len(ratios) + 1, dtype=int)
+    np.add.at(steps, sure[first], 1)
+    np.add.at(steps, sure[last] + 1, -1)
+    return inside | (np.cumsum(steps[:-1]) > 0) | np.isin(containers, held) & ~links
 
 
 def main_text(html: str | None) -> str:
@@ -122,20 +151,21 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    lines = [(" ".join("".join(parts).split()), tags, article) for parts, tags, article in parser.lines]
+    lines = [(" ".join("".join(parts).split()), *rest) for parts, *rest in parser.lines]
     lines = [x for x in lines if x[0]]
     if not lines:
         return ""
-    lengths = np.array([len(t) for t, _, _ in lines], dtype=float)
-    inside = content_clusters(lengths, np.array([n for _, n, _ in lines]))
+    texts, tags, articles, containers, links = zip(*lines)
+    lengths = np.array([len(t) for t in texts], dtype=float)
+    inside = content_clusters(lengths, np.array(tags), np.array(containers), np.array(links))
     weight: dict[int, float] = defaultdict(float)
-    for (_, _, article), length, chosen in zip(lines, lengths, inside):
+    for article, length, chosen in zip(articles, lengths, inside):
         weight[article] += length if chosen else 0
     marked = [a for a in weight if a]
     if marked:
         best = max(marked, key=lambda a: (weight[a], -a))
-        return " ".join(t for t, _, a in lines if a == best)
-    return " ".join(t for (t, _, _), chosen in zip(lines, inside) if chosen)
+        return " ".join(t for t, a in zip(texts, articles) if a == best)
+    return " ".join(t for t, chosen in zip(texts, inside) if chosen)
 
 
 @F.arrow_udf(StringType())

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketflow.llm.html_extraction import extract_text, main_text
@@ -39,6 +40,16 @@ def test_short_paragraphs_of_an_unmarked_page_stay():
     assert main_text(f"<div><p>{first}</p><p>Yes.</p><p>{last}</p></div>") == f"{first} Yes. {last}"
 
 
+@pytest.mark.parametrize(("long", "short", "n"), [(3_000, 80, 6), (5_000, 120, 20), (100_000, 9, 12)])
+def test_one_very_long_paragraph_leaves_the_short_ones(long, short, n):
+    texts = ["w" * long] + [f"{i:02d}" + "s" * (short - 2) for i in range(n)]
+    menu = "<ul>" + "<li><a href='/'>go on</a></li>" * 300 + "</ul>"
+    paragraphs = "".join(f"<p>{t}</p>" for t in texts)
+    assert main_text(f"<body><div>{paragraphs}</div></body>") == " ".join(texts)
+    got = main_text(f"<body>{menu}<div>{paragraphs}</div>{menu}</body>")
+    assert " ".join(texts) in got and got.count("go on") < 5
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain words", "<p>open <b>tags", "<<>>&", "<!-- never closed", "<article>" + "<div>" * 3_000 + "deep", "<p>" + "w " * 300_000]
     df = spark.createDataFrame([(p,) for p in pages], "html string")
