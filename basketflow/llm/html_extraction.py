@@ -26,8 +26,10 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 
 #: Elements that never hold main text, wherever they stand.
 DROPPED = frozenset(
-    "head script style noscript template nav footer aside form button select textarea dialog menu iframe object svg canvas audio video".split()
+    "head title script style noscript template nav footer aside form button select textarea dialog menu iframe object svg canvas audio video".split()
 )
+#: Elements that can stand in a head, whose end tag may be left out.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Words in an element's class or id, and roles, that mark what surrounds an article.
 MARKS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent notice notices alert"
@@ -36,7 +38,11 @@ MARKS = frozenset(
 )
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar toolbar".split())
 ARTICLES = frozenset(("article", "main"))
-#: Marks of elements that are articles by their tag alone.
+#: Marks that inside an article stand for its own title.
+TITLES = frozenset(("header", "masthead"))
+#: Names that say what a page has or lacks around its text, such as "has-sidebar".
+STATES = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+")
+#: Marks of elements that are no main text even if they hold articles or most of a page.
 NO_ARTICLE = frozenset("ad advert advertisement comment comments promo recommended related sponsored".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -60,13 +66,18 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int, int]] = []  # tag, inside something dropped, article, container
+        self.open: list[tuple[str, bool, int, int, int]] = []  # tag, inside something dropped, article, container, mark
         self.articles = 0
         self.containers = 0
+        self.marks: list[list] = [[0, False, 0, 0]]  # mark around it, never main text, articles and characters inside
         self.lines: list[list] = [[[], 0, 0, 0, False]]
 
-    def _state(self) -> tuple[bool, int, int]:
-        return self.open[-1][1:] if self.open else (False, 0, 0)
+    def _state(self) -> tuple[bool, int, int, int]:
+        return self.open[-1][1:] if self.open else (False, 0, 0, 0)
+
+    def _close_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
 
     def _line(self) -> None:
         if self.lines[-1][0]:
@@ -76,30 +87,41 @@ class _Lines(HTMLParser):
         if tag not in INLINE:
             self._line()
         self.lines[-1][1] += 1
+        if tag not in IN_HEAD:
+            self._close_head()
         if tag in VOID:
             return
         if tag in ("p", "li", "td", "th", "tr", "dd", "dt", "option") and self.open and self.open[-1][0] == tag:
             self.open.pop()
-        dropped, article, container = self._state()
+        dropped, article, container, mark = self._state()
         if tag not in INLINE and tag not in PIECES:
             self.containers += 1
             container = self.containers
-        if tag in ARTICLES and not dropped and self._marked(attrs, NO_ARTICLE):
+        if tag in ARTICLES and not dropped and (self._hidden(attrs) or self._words(attrs) & NO_ARTICLE):
             dropped = True
         elif tag in ARTICLES and not dropped and not (article and tag == "main"):
             if not article:
                 self.articles += 1
                 article = self.articles
-        elif not dropped:
-            dropped = tag in DROPPED or tag == "header" and not article or tag not in ("html", "body") and self._marked(attrs)
-        self.open.append((tag, dropped, article, container))
+                self.marks[mark][2] += 1
+        elif not dropped and tag not in ("html", "body"):
+            dropped = tag in DROPPED or tag == "header" and not article or self._hidden(attrs)
+            words = self._words(attrs) & (MARKS - TITLES if article else MARKS)
+            if words and not dropped:
+                self.marks.append([mark, not words.isdisjoint(NO_ARTICLE), 0, 0])
+                mark = len(self.marks) - 1
+        self.open.append((tag, dropped, article, container, mark))
+
+    @staticmethod
+    def _words(attrs: list[tuple[str, str | None]]) -> set[str]:
+        """Words of the element's classes and id."""
+        return {w for name, value in attrs if name in ("class", "id") for w in re.split(r"[^a-z]+", STATES.sub("", (value or "").lower()))}
 
     @staticmethod
-    def _marked(attrs: list[tuple[str, str | None]], marks: frozenset[str] = MARKS) -> bool:
+    def _hidden(attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether the element is invisible, or has a role beside the main text."""
         for name, value in attrs:
             value = (value or "").lower()
-            if name in ("class", "id") and not marks.isdisjoint(re.split(r"[^a-z]+", value)):
-                return True
             if name == "role" and value in ROLES or name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
             if name == "style" and re.search(r"display\s*:\s*none", value):
@@ -116,13 +138,33 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        dropped, article, container = self._state()
+        if not data.isspace():
+            self._close_head()
+        dropped, article, container, mark = self._state()
         if not dropped:
+            self.marks[mark][3] += len(data.strip())
             line = self.lines[-1]
-            line[0].append(data)
+            line[0].append((data, mark))
             line[2:4] = article, container
             line[4] = line[4] or any(x[0] == "a" for x in self.open[-3:])
 
+    def left_out(self) -> list[bool]:
+        """For each mark, whether the text in it is left out.
+
+        A mark says nothing if the element holds an article or most of the
+        page's text; one of NO_ARTICLE only if it holds both, and all articles.
+        """
+        for around, _, inside, characters in self.marks[:0:-1]:
+            self.marks[around][2] += inside
+            self.marks[around][3] += characters
+        _, _, articles, length = self.marks[0]
+        out = [False]
+        for around, never, inside, characters in self.marks[1:]:
+            most = 2 * characters > length
+            whole = most and inside == articles > 0 if never else most or inside > 0
+            out.append(out[around] or not whole)
+        return out
+
 
 def content_clusters(lengths: np.ndarray, tags: np.ndarray, containers: np.ndarray, links: np.ndarray) -> np.ndarray:
     """Which lines are content.
@@ -151,7 +193,8 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    lines = [(" ".join("".join(parts).split()), *rest) for parts, *rest in parser.lines]
+    out = parser.left_out()
+    lines = [(" ".join("".join(t for t, mark in parts if not out[mark]).split()), *rest) for parts, *rest in parser.lines]
     lines = [x for x in lines if x[0]]
     if not lines:
         return ""

@@ -50,6 +50,33 @@ def test_one_very_long_paragraph_leaves_the_short_ones(long, short, n):
     assert " ".join(texts) in got and got.count("go on") < 5
 
 
+@pytest.mark.parametrize("start", ["<body>", "<div>", ""])
+def test_a_head_may_lack_its_end_tag(start):
+    assert main_text(f"<html><head><title>T</title><meta charset='utf-8'>{start}All of the text.") == "All of the text."
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "layout sidebar-left", "with-comments", "ad-free"])
+def test_marks_around_the_article_say_nothing(name):
+    article = "<article><h1>T</h1><p>A whole article.</p></article>"
+    assert main_text(f'<div class="{name}">{article}<div class="sidebar">Other</div></div><p>us</p>') == "T A whole article."
+
+
+def test_marks_around_most_of_an_unmarked_page_say_nothing():
+    page = "<p>A first paragraph of the text.</p><p>And a second one, as long as that.</p>"
+    assert main_text(f'<div id="page" class="sidebar-left">{page}<div class="sidebar">Other</div></div>').endswith("as long as that.")
+    assert "Other" not in main_text(f'<div class="sidebar-left">{page}<div class="sidebar">Other</div></div>')
+
+
+def test_header_marks_inside_an_article_hold_its_title():
+    assert main_text('<article><div class="article-header"><h1>Title</h1></div><p>Text.</p></article>') == "Title Text."
+
+
+def test_comments_longer_than_the_article_go():
+    comments = '<section id="comments"><article>' + "A made-up reader writes a lot. " * 20 + "</article></section>"
+    assert main_text(f"<article><p>Short.</p>{comments}</article>") == "Short."
+    assert main_text(f"<article><p>Short.</p></article>{comments}") == "Short."
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain words", "<p>open <b>tags", "<<>>&", "<!-- never closed", "<article>" + "<div>" * 3_000 + "deep", "<p>" + "w " * 300_000]
     df = spark.createDataFrame([(p,) for p in pages], "html string")
