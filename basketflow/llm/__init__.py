@@ -13,4 +13,7 @@ end, the job that applies it to a whole table of a data folder.
 * ``sharding``        -- rendezvous hashing of records over weighted shards
 * ``exact_dedup``     -- equal texts found through chunk recipes
 * ``decontamination`` -- benchmark passages found by SimHash windows
+* ``vector_codes``    -- vectors as short codes from codebooks fitted by ball k-means
+* ``spelling``        -- spelling variants of words, one edit apart
+* ``mixing``          -- documents mixed so that sources meet target shares
 """
