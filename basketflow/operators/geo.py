@@ -136,14 +136,18 @@ def country_intervals(
     places: DataFrame,
     bucket_bits: int = R.DEFAULT_BUCKET_BITS,
     max_broadcast_rows: int = R.DEFAULT_MAX_BROADCAST_ROWS,
+    place_columns: tuple[str, ...] = ("country_name",),
 ) -> tuple[DataFrame, int]:
-    """Disjoint ``(start, end, country_name)`` intervals by the longest-prefix rule.
+    """Disjoint ``(start, end, *place_columns)`` intervals by the longest-prefix rule.
+
+    Among equally specific blocks, the place that sorts first by ``place_columns`` wins.
 
     Also returns an upper bound of their bucketed rows, from one small
     aggregate over the candidate blocks, so joins against the intervals need
     not compute them twice to size the broadcast.
     """
-    cands = country_blocks(blocks, places, ("country_name",), max_broadcast_rows)
+    cands = country_blocks(blocks, places, place_columns, max_broadcast_rows)
+    cands = cands.withColumn("_place", F.struct(*place_columns))
     shift = 32 - bucket_bits
     span = F.call_function("shiftright", F.col("ip_hi"), F.lit(shift)) - F.call_function(
         "shiftright", F.col("ip_lo"), F.lit(shift)
@@ -151,14 +155,14 @@ def country_intervals(
     stats = cands.agg(F.count(F.lit(1)).alias("n"), F.sum(span).alias("rows")).first()
     intervals = R.winner_intervals(
         cands,
-        order=[-F.col("prefix_len"), F.col("country_name")],
-        value="country_name",
+        order=[-F.col("prefix_len")],
+        value="_place",
         bucket_bits=bucket_bits,
         max_broadcast_rows=max_broadcast_rows,
         range_bucket_rows=stats["rows"] or 0,
     )
     bound = R.disjoint_bucket_bound(2 * stats["n"] + (1 << R.CHUNK_BITS), bucket_bits)
-    return intervals, bound
+    return intervals.select("start", "end", "_place.*"), bound
 
 
 def lookup_country(
@@ -167,10 +171,11 @@ def lookup_country(
     places: DataFrame,
     bucket_bits: int = R.DEFAULT_BUCKET_BITS,
     max_broadcast_rows: int = R.DEFAULT_MAX_BROADCAST_ROWS,
+    place_columns: tuple[str, ...] = ("country_name",),
 ) -> DataFrame:
-    """Longest-prefix rule: every purchase row once, plus ``country_name`` (NULL if none)."""
-    intervals, bound = country_intervals(blocks, places, bucket_bits, max_broadcast_rows)
-    intervals = intervals.select(F.col("start").alias("ip_lo"), F.col("end").alias("ip_hi"), "country_name")
+    """Longest-prefix rule: every purchase row once, plus ``place_columns`` (NULL if none)."""
+    intervals, bound = country_intervals(blocks, places, bucket_bits, max_broadcast_rows, place_columns)
+    intervals = intervals.withColumnsRenamed({"start": "ip_lo", "end": "ip_hi"})
     joined = R.range_join(
         with_ip(purchases), "_ip", intervals, "left", bucket_bits, max_broadcast_rows, exploded_rows=bound
     )

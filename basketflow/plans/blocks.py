@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.network import MAX_IP, number_to_ip, register_match_network
 from basketflow.operators import geo
 from basketflow.operators import ranges as R
+from basketflow.operators.networks import covering_networks
 from basketflow.plans import sql_views as V
 from basketflow.sources import tables
 
@@ -131,6 +132,13 @@ def country_address_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.country_address_ranges(tables.geo_blocks(spark, data_dir), tables.geo_places(spark, data_dir))
 
 
+def country_cidr_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest networks that hold exactly each country's addresses (longest-prefix rule), for firewalls and routers."""
+    runs = geo.country_address_ranges(tables.geo_blocks(spark, data_dir), tables.geo_places(spark, data_dir))
+    networks = covering_networks(runs, "range_start", "range_end")
+    return networks.select(F.concat(number_to_ip("ip_lo"), F.lit("/"), F.col("prefix_len")).alias("network"), "country_name")
+
+
 def sql_match_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """``match_network(ip, network)`` from SQL on probes at and past each block's edges."""
     register_match_network(spark)
@@ -207,6 +215,18 @@ SELECT min(s) AS range_start, max(e) AS range_end, any_value(country_name) AS co
        max(e) - min(s) + 1 AS addresses
 FROM runs GROUP BY run"""
 
+# From each run's first address, the largest network that starts there and still fits, until the run is used up.
+COUNTRY_CIDR_LIST_SQL = f"""WITH RECURSIVE ranges AS ({COUNTRY_ADDRESS_RANGES_SQL}),
+cut(country_name, lo, size, past) AS (
+  SELECT country_name, range_start, (SELECT max(1::BIGINT << k) FROM range(33) t(k)
+         WHERE range_start % (1::BIGINT << k) = 0 AND range_start + (1::BIGINT << k) <= range_end + 1), range_end + 1 FROM ranges
+  UNION ALL
+  SELECT country_name, lo + size, (SELECT max(1::BIGINT << k) FROM range(33) t(k)
+         WHERE (lo + size) % (1::BIGINT << k) = 0 AND lo + size + (1::BIGINT << k) <= past), past FROM cut WHERE lo + size < past)
+SELECT concat_ws('.', lo >> 24, (lo >> 16) & 255, (lo >> 8) & 255, lo & 255) || '/' || CAST(32 - round(log2(size)) AS INTEGER) AS network,
+       country_name
+FROM cut"""
+
 SQL_MATCH_NETWORK_SQL = f"""WITH {V.BLOCK_RANGES_CTE},
 probes AS (
   SELECT DISTINCT network, ip_lo, ip_hi, unnest(CASE WHEN prefix_len IS NULL THEN [NULL]

@@ -72,18 +72,26 @@ def register_event_log(spark: SparkSession, table: str, location: str, partition
 
 
 def attach_missing_partitions(
-    spark: SparkSession, lines: DataFrame, attached: DataFrame, table: str | None = None
+    spark: SparkSession, lines: DataFrame, attached: DataFrame | None = None, table: str | None = None
 ) -> DataFrame:
     """Day directories holding lines but not yet attached; attaches them to ``table`` if given.
 
-    The result is computed against ``attached`` and materialised before
-    attaching, so it lists what this run attached. Attaching is idempotent.
+    ``attached`` lists the known directories (``location``). Without it, the
+    days that ``table`` already has count as attached, so a second run finds
+    nothing. The result is materialised before attaching: it lists what this
+    run attached.
     """
-    missing = catalog.missing_day_directories(lines, attached)
+    if attached is None:
+        if table is None:
+            raise ValueError("name the attached directories or the table that has them")
+        days = catalog.landed_day_directories(lines)
+        missing = days.join(catalog.attached_days(spark, table), "date_tag", "left_anti")
+    else:
+        missing = catalog.missing_day_directories(lines, attached)
     if table is not None:
         path = new_work_dir(spark, "missing-days")
         missing.write.parquet(path)
-        missing = spark.read.parquet(path)
+        missing = spark.read.schema(missing.schema).parquet(path)
         catalog.attach_partitions(spark, table, missing)
     return missing
 

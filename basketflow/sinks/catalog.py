@@ -62,17 +62,28 @@ def event_table_purchases(spark: SparkSession, table: str) -> DataFrame:
     return parsed.select(*ev.PURCHASE_COLUMNS, "date_tag")
 
 
-def missing_day_directories(lines: DataFrame, attached: DataFrame) -> DataFrame:
-    """Landed ``.../events/yyyy/MM/dd`` directories not yet attached, with their line counts."""
+def attached_days(spark: SparkSession, table: str) -> DataFrame:
+    """``date_tag`` of every day attached to the event table."""
+    names = spark.sql(f"SHOW PARTITIONS {_check_name(table)}")
+    return names.select(F.regexp_extract("partition", "^date_tag=(.*)$", 1).alias("date_tag"))
+
+
+def landed_day_directories(lines: DataFrame) -> DataFrame:
+    """Landed ``.../events/yyyy/MM/dd`` directories as (date_tag, location, lines), with their line counts."""
     dirs = (
         lines.select(ev.day_directory("file_path").alias("location"))
         .where(F.col("location").isNotNull())
         .groupBy("location")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    known = attached.select("location")
     tag = F.regexp_replace(F.regexp_extract("location", r"([0-9]{4}/[0-9]{2}/[0-9]{2})\z", 1), "/", "-")
-    return dirs.join(known, "location", "left_anti").select(tag.alias("date_tag"), "location", "lines")
+    return dirs.select(tag.alias("date_tag"), "location", "lines")
+
+
+def missing_day_directories(lines: DataFrame, attached: DataFrame) -> DataFrame:
+    """Landed day directories (see ``landed_day_directories``) whose location is not among the ``attached``."""
+    missing = landed_day_directories(lines).join(attached.select("location"), "location", "left_anti")
+    return missing.select("date_tag", "location", "lines")
 
 
 def replace_table(df: DataFrame, table: str, partition: str | None = None) -> DataFrame:

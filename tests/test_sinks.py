@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketflow.plans import catalog, export
+from basketflow.plans.catalog import attach_missing_partitions
 from basketflow.sinks import jdbc
 from basketflow.sinks.catalog import attach_partitions, create_event_table, event_table_purchases, missing_day_directories
+from basketflow.sources import event_log as ev
 from tests.conftest import data_dir
 
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
@@ -111,3 +113,19 @@ def test_event_table_shows_only_attached_days(spark, tmp_path):
     assert [r["product_name"] for r in one_day.collect()] == ["C"]
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date_tag" in plan  # the day filter prunes partitions at the scan
+
+
+def test_attaching_missing_days_finds_none_the_second_time(spark, tmp_path):
+    root = tmp_path / "events"
+    for day, text in (("2025/06/02", "a,1\n\n"), ("2025/06/03", "b,2\n"), ("date_tag=2025-06-04", "c,3\n")):
+        (root / day).mkdir(parents=True)
+        (root / day / "part-1").write_text(text)
+    table = f"log_{uuid.uuid4().hex[:8]}"
+    create_event_table(spark, table, str(root))
+    lines = ev.read_event_log(spark, str(root))
+    first = attach_missing_partitions(spark, lines, table=table)
+    assert sorted((r.date_tag, r.lines) for r in first.collect()) == [("2025-06-02", 2), ("2025-06-03", 1)]
+    assert attach_missing_partitions(spark, lines, table=table).collect() == []
+    assert sorted(r.value for r in spark.table(table).collect()) == ["", "a,1", "b,2"]
+    with pytest.raises(ValueError):
+        attach_missing_partitions(spark, lines)
