@@ -7,6 +7,12 @@ a benchmark item (every fourth of its shingles, so that no window which shares
 blocks: fingerprints that differ in at most 23 bits differ in at most 2 bits
 of some block, so joining on every block value within 2 bits finds all of
 them. Those pairs are then verified on their exact weighted shingles.
+
+A shingle counts less the more items have it, in the fingerprints (by the root
+of its weight) as in the verification; shingles outside the benchmark count
+nothing. So a window that holds 80 % of an item by weight has a fingerprint at
+an angle of 27 degrees at most, about 10 bits away, however much
+wording the items share.
 """
 
 from __future__ import annotations
@@ -17,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.functions.once import with_columns_once
+from basketflow.llm.joins import join_facts
 from basketflow.llm.storage import written
 from basketflow.sources.tables import read_table
 
@@ -46,13 +53,11 @@ def with_shingles(texts: DataFrame, text: str) -> DataFrame:
     return with_columns_once(worded, {"shingles": rolling}).drop("__words")
 
 
-def simhash(shingles: Column) -> Column:
-    """64 bits, each set if it is set in most of the shingle hashes."""
-    majority = F.transform(
-        F.sequence(F.lit(0), F.lit(63)),
-        lambda bit: F.when(F.size(F.filter(shingles, lambda h: F.getbit(h, bit) == 1)) * 2 > F.size(shingles), F.lit(1)).otherwise(0),
-    )
-    return F.aggregate(majority, F.lit(0).cast("long"), lambda bits, one: F.shiftleft(bits, 1).bitwiseOR(one.cast("long")))
+def simhash(weighed: Column) -> Column:
+    """64 bits from an array of (``shingle``, ``weight``): each is set if the shingle hashes that have it set weigh more than the others."""
+    signs = lambda bit: F.aggregate(weighed, F.lit(0.0), lambda total, s: total + F.when(F.getbit(s["shingle"], bit) == 1, s["weight"]).otherwise(-s["weight"]))
+    majority = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda bit: (signs(bit) > 0).cast("long"))
+    return F.aggregate(majority, F.lit(0).cast("long"), lambda bits, one: F.shiftleft(bits, 1).bitwiseOR(one))
 
 
 def _block(fingerprint: Column, number: Column) -> Column:
@@ -68,8 +73,7 @@ def benchmark_items(items: DataFrame, key: str, text: str) -> DataFrame:
     """``item``, ``size``, ``fingerprint`` and the distinct shingles of each item with their weights.
 
     A shingle weighs its count in the item, divided by the number of items
-    that have it. Items of fewer than five words are too short to be told
-    from chance, and are left out.
+    that have it. ``short_items`` are left out.
     """
     texts = items.select(F.col(key).alias("item"), F.col(text).alias("text")).distinct()
     shingled = with_shingles(texts, "text").where(F.size("shingles") > 0)
@@ -78,11 +82,17 @@ def benchmark_items(items: DataFrame, key: str, text: str) -> DataFrame:
     weighed = counted.join(spread, "shingle").groupBy("item", "shingles").agg(
         F.collect_list(F.struct("shingle", "n", (1 / F.greatest("items", F.lit(1))).alias("weight"))).alias("weights")
     )
-    return weighed.select("item", "shingles", F.size("shingles").alias("size"), simhash(F.col("shingles")).alias("fingerprint"), "weights")
+    rooted = F.array_sort(F.transform("weights", lambda s: F.struct(s["shingle"].alias("shingle"), (s["n"] * F.sqrt(s["weight"])).alias("weight"))))
+    return weighed.select("item", "shingles", F.size("shingles").alias("size"), simhash(rooted).alias("fingerprint"), "weights")
+
+
+def short_items(items: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``items`` that are not searched for: fewer than five words are too few to be told from chance."""
+    return with_shingles(items.withColumn("__text", F.col(text)), "__text").where(F.size("shingles") == 0).select(*items.columns)
 
 
 def _windows(shingled: DataFrame, items: DataFrame) -> DataFrame:
-    """``key``, ``start``, ``size``, ``window`` and ``fingerprint`` of each item-sized window around an anchor."""
+    """``key``, ``start``, ``size``, ``window`` and its ``id`` for each item-sized window around an anchor."""
     anchors = (
         items.select("size", F.posexplode("shingles").alias("at", "anchor"))
         .where(F.col("at") % ANCHOR_EVERY == 0)
@@ -94,7 +104,15 @@ def _windows(shingled: DataFrame, items: DataFrame) -> DataFrame:
         .join(F.broadcast(anchors), "anchor")
         .select("key", start.alias("start"), "size", F.slice("shingles", start + 1, F.col("size")).alias("window"))
     )
-    return found.distinct().withColumn("fingerprint", simhash(F.col("window")))
+    return found.distinct().withColumn("id", F.struct(F.xxhash64("window"), F.xxhash64(F.lit(1), "window")))
+
+
+def _fingerprints(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """``id`` and ``fingerprint`` of each different window."""
+    weights = items.select(F.inline("weights")).groupBy("shingle").agg(F.sqrt(F.first("weight")).alias("weight"))
+    each = windows.select("id", "window").dropDuplicates(["id"]).select("id", F.explode("window").alias("shingle"))
+    known = join_facts(each, weights, "shingle").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("shingle", "weight"))).alias("known"))
+    return known.select("id", simhash(F.col("known")).alias("fingerprint"))
 
 
 def _near_pairs(windows: DataFrame, items: DataFrame) -> DataFrame:
@@ -113,7 +131,7 @@ def _near_pairs(windows: DataFrame, items: DataFrame) -> DataFrame:
 def benchmark_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
     """Which documents hold which benchmark items: ``key``, ``item_key``, ``first_word`` and ``similarity``.
 
-    One row per document and item, for the best (then first) window. The
+    ``short_items`` are never found. One row per document and item, for the best (then first) window. The
     similarity is the weighted share, from 0.8 to 1, of the item's shingles
     that stand in a window of the item's size.
     """
@@ -121,7 +139,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text
     passes = 1 + (known.agg(F.sum("size")).first()[0] or 0) // (ANCHOR_EVERY * MOST_ANCHORS)
     shingled = with_shingles(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text")
     some = [known.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == i) for i in range(passes)]
-    windows = written(reduce(DataFrame.union, [_windows(shingled, x) for x in some]), "windows")
+    found = reduce(DataFrame.union, [written(_windows(shingled, x), "windows") for x in some])
+    windows = written(found.join(_fingerprints(found, known), "id").drop("id"), "window-fingerprints")
     pairs = _near_pairs(windows, known)
     held = F.aggregate(
         "weights",

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from basketflow.llm.decontamination import RADIUS, benchmark_leaks, simhash
+from basketflow.llm.decontamination import RADIUS, benchmark_leaks, short_items, simhash
 from tests.llm.odd_rows import documents, empty, sentence
 
 ITEMS = [(i, sentence(1_000 + i, 20 + i)) for i in range(30)] + [(90, None), (91, ""), (92, "too short"), (93, ITEM := sentence(7, 300))]
@@ -54,13 +54,35 @@ def test_matches_all_windows(spark):
     assert {r.first_word for r in got if r.doc_id == 105} == {80}
 
 
+def weighed(hashes):
+    return [(h, 1.0) for h in hashes]
+
+
 def test_fingerprints_of_near_sets_are_near(spark):
     base = [random.Random(i).getrandbits(63) for i in range(40)]
-    rows = spark.createDataFrame([(base,), (base[8:] + [random.Random(-i - 1).getrandbits(63) for i in range(8)],)], "h array<long>")
-    a, b = (r[0] for r in rows.select(simhash(F.col("h"))).collect())
-    assert bin((a ^ b) & (2**64 - 1)).count("1") <= RADIUS
+    other = base[8:] + [random.Random(-i - 1).getrandbits(63) for i in range(8)]
+    rows = spark.createDataFrame([(weighed(base),), (weighed(other),), ([(base[0], 50.0), *weighed(base[1:])],)], "h array<struct<shingle: long, weight: double>>")
+    a, b, c = (r[0] & (2**64 - 1) for r in rows.select(simhash(F.col("h"))).collect())
+    assert (a ^ b).bit_count() <= RADIUS
     bits = [sum(h >> k & 1 for h in base) * 2 > 40 for k in range(64)]
-    assert a & (2**64 - 1) == sum(2 ** (63 - k) for k in range(64) if bits[k])
+    assert a == sum(2 ** (63 - k) for k in range(64) if bits[k])
+    assert c == sum((base[0] >> k & 1) << (63 - k) for k in range(64))
+
+
+def test_items_that_share_wording_are_found(spark):
+    """200 items are half template; documents hold an item's own wording with other text, or other items, in place of the template."""
+    template = sentence(70, 40)
+    own = [sentence(3_000 + i, 44) for i in range(200)]
+    items = [(i, f"{template} {t}") for i, t in enumerate(own)]
+    texts = [f"{sentence(4_000 + i, 60)} {t} {sentence(5_000 + i, 5)}" for i, t in enumerate(own)] + [sentence(6_000 + i, 100) for i in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(200)}
+
+
+def test_short_items_are_named(spark):
+    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    assert {r.item_id for r in short_items(items).collect()} == {90, 91, 92}
 
 
 def test_empty_tables(spark):
