@@ -42,10 +42,12 @@ ARTICLES = frozenset(("article", "main"))
 TITLES = frozenset(("header", "masthead"))
 #: Names that say what a page has or lacks around its text, such as "has-sidebar".
 STATES = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+")
+#: Names that say where a page has its surroundings, such as "sidebar-left"; a page's wrapper may have one, and so may the sidebar itself.
+PLACES = re.compile(r"(?<!\S)[a-z]+[-_](?:left|right|top|bottom)(?!\S)")
 #: Marks of elements that are no main text even if they hold articles or most of a page.
 NO_ARTICLE = frozenset("ad advert advertisement comment comments promo recommended related sponsored".split())
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 
 #: Elements that are one piece of the text of the container around them.
@@ -69,7 +71,7 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, bool, int, int, int]] = []  # tag, inside something dropped, article, container, mark
         self.articles = 0
         self.containers = 0
-        self.marks: list[list] = [[0, False, 0, 0]]  # mark around it, never main text, articles and characters inside
+        self.marks: list[list] = [[0, False, False, 0, 0]]  # mark around it, never main text, only a place, articles and characters inside
         self.lines: list[list] = [[[], 0, 0, 0, False]]
 
     def _state(self) -> tuple[bool, int, int, int]:
@@ -103,19 +105,19 @@ class _Lines(HTMLParser):
             if not article:
                 self.articles += 1
                 article = self.articles
-                self.marks[mark][2] += 1
+                self.marks[mark][3] += 1
         elif not dropped and tag not in ("html", "body"):
             dropped = tag in DROPPED or tag == "header" and not article or self._hidden(attrs)
             words = self._words(attrs) & (MARKS - TITLES if article else MARKS)
             if words and not dropped:
-                self.marks.append([mark, not words.isdisjoint(NO_ARTICLE), 0, 0])
+                self.marks.append([mark, not words.isdisjoint(NO_ARTICLE), not self._words(attrs, PLACES) & words, 0, 0])
                 mark = len(self.marks) - 1
         self.open.append((tag, dropped, article, container, mark))
 
     @staticmethod
-    def _words(attrs: list[tuple[str, str | None]]) -> set[str]:
-        """Words of the element's classes and id."""
-        return {w for name, value in attrs if name in ("class", "id") for w in re.split(r"[^a-z]+", STATES.sub("", (value or "").lower()))}
+    def _words(attrs: list[tuple[str, str | None]], without: re.Pattern = STATES) -> set[str]:
+        """Words of the element's classes and id, but for names that match ``without``."""
+        return {w for name, value in attrs if name in ("class", "id") for w in re.split(r"[^a-z]+", without.sub("", (value or "").lower()))}
 
     @staticmethod
     def _hidden(attrs: list[tuple[str, str | None]]) -> bool:
@@ -142,7 +144,7 @@ class _Lines(HTMLParser):
             self._close_head()
         dropped, article, container, mark = self._state()
         if not dropped:
-            self.marks[mark][3] += len(data.strip())
+            self.marks[mark][4] += len(data.strip())
             line = self.lines[-1]
             line[0].append((data, mark))
             line[2:4] = article, container
@@ -151,17 +153,18 @@ class _Lines(HTMLParser):
     def left_out(self) -> list[bool]:
         """For each mark, whether the text in it is left out.
 
-        A mark says nothing if the element holds an article or most of the
-        page's text; one of NO_ARTICLE only if it holds both, and all articles.
+        A mark says nothing if the element holds an article, or if it only
+        names a place and the element has most of the page's text. One of
+        NO_ARTICLE says nothing only if the element has both most of the text and all articles.
         """
-        for around, _, inside, characters in self.marks[:0:-1]:
-            self.marks[around][2] += inside
-            self.marks[around][3] += characters
-        _, _, articles, length = self.marks[0]
+        for around, *_, inside, characters in self.marks[:0:-1]:
+            self.marks[around][3] += inside
+            self.marks[around][4] += characters
+        *_, articles, length = self.marks[0]
         out = [False]
-        for around, never, inside, characters in self.marks[1:]:
+        for around, never, place, inside, characters in self.marks[1:]:
             most = 2 * characters > length
-            whole = most and inside == articles > 0 if never else most or inside > 0
+            whole = most and inside == articles > 0 if never else place and most or inside > 0
             out.append(out[around] or not whole)
         return out
 

@@ -67,6 +67,18 @@ def test_marks_around_most_of_an_unmarked_page_say_nothing():
     assert "Other" not in main_text(f'<div class="sidebar-left">{page}<div class="sidebar">Other</div></div>')
 
 
+@pytest.mark.parametrize("name", ["cookie-notice", "sidebar", "newsletter box", "widget"])
+def test_surroundings_longer_than_the_text_go(name):
+    box = f'<div class="{name}">' + "<p>A made-up notice that says a great deal.</p>" * 20 + "</div>"
+    text = "<p>The text itself is short.</p><p>But it is all there.</p>"
+    for page in (f"<body>{box}<div>{text}</div></body>", f"<article>{text}{box}</article>"):
+        assert main_text(page) == "The text itself is short. But it is all there."
+
+
+def test_an_image_inside_a_word_does_not_split_it():
+    assert main_text("<article><p>wo<img src='x.png'>rd</p><img><p>next</p></article>") == "word next"
+
+
 def test_header_marks_inside_an_article_hold_its_title():
     assert main_text('<article><div class="article-header"><h1>Title</h1></div><p>Text.</p></article>') == "Title Text."
 
