@@ -1,20 +1,23 @@
 r"""Conversations of any layout to one chat template, and back.
 
 Records arrive as VARIANT values of mixed layouts. The nested field paths of a
-record are hashed to a fingerprint, and the fingerprint selects a declarative
-mapping to canonical turns (role, text). Turns are then written into one
+record, as far as any layout knows them, are hashed to a fingerprint, and the
+fingerprint selects a declarative mapping to canonical turns (role, text). Turns are then written into one
 template; control strings inside texts are escaped, so that no text can end
 its own turn or forge another, and the original reads back unchanged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.functions.once import with_columns_once
 from basketflow.sources.tables import read_table
 
 TURN_START, TURN_END = "<|turn|>", "<|end|>"
@@ -31,70 +34,92 @@ TURNS_PER_PART = 256
 
 @dataclass(frozen=True)
 class Layout:
-    """A record layout: its field paths as ``schema_shape`` writes them, and SQL for its turns over ``record``."""
+    """A record layout: the field paths it needs and may have, and SQL for its turns over ``record``.
+
+    A path is a field, or a field that holds a list of objects and one of
+    their fields, as in ``messages.role``.
+    """
 
     name: str
-    shape: str
+    fields: tuple[str, ...]
     turns: str
+    optional: tuple[str, ...] = ()
 
 
 LAYOUTS = (
     Layout(
         "turn",
-        "OBJECT<role, text>",
+        ("role", "text"),
         "array(named_struct('role', record:role::string, 'text', record:text::string))",
     ),
     Layout(
         "messages",
-        "OBJECT<messages: ARRAY<OBJECT<content, role>>>",
-        "transform(variant_get(record, '$.messages', 'array<struct<role:string,content:string>>'),"
+        ("messages",),
+        "transform(try_variant_get(record, '$.messages', 'array<struct<role:string,content:string>>'),"
         " m -> named_struct('role', m.role, 'text', m.content))",
+        ("messages.role", "messages.content"),
     ),
     Layout(
         "from_value",
-        "OBJECT<conversations: ARRAY<OBJECT<from, value>>>",
-        "transform(variant_get(record, '$.conversations', 'array<struct<from:string,value:string>>'),"
+        ("conversations",),
+        "transform(try_variant_get(record, '$.conversations', 'array<struct<from:string,value:string>>'),"
         " m -> named_struct('role', CASE m.from WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m.from END,"
         " 'text', m.value))",
+        ("conversations.from", "conversations.value"),
     ),
     Layout(
         "prompt_response",
-        "OBJECT<prompt, response>",
+        ("prompt", "response"),
         "array(named_struct('role', 'user', 'text', record:prompt::string),"
         " named_struct('role', 'assistant', 'text', record:response::string))",
     ),
     Layout(
         "instruction",
-        "OBJECT<input, instruction, output>",
+        ("instruction", "output"),
         "array(named_struct('role', 'user', 'text',"
         " concat_ws('\\n\\n', record:instruction::string, nullif(record:input::string, ''))),"
         " named_struct('role', 'assistant', 'text', record:output::string))",
+        ("input",),
     ),
 )
 
 
-def schema_shape(record: Column) -> Column:
-    """The nested field paths of a VARIANT as text, without the types of its values."""
-    return F.regexp_replace(F.schema_of_variant(record), r": (?!ARRAY|OBJECT)[A-Z_]+(\([0-9,]+\))?", "")
+def field_paths(record: Column, known: Sequence[str]) -> Column:
+    """Which of the ``known`` field paths a VARIANT has, in order. A value that is no object has none."""
+    names = F.map_keys(F.try_variant_get(record, "$", "map<string,variant>"))
+    paths = [names]
+    for holder in sorted({p.split(".")[0] for p in known if "." in p}):
+        items = F.try_variant_get(record, f"$.{holder}", "array<map<string,variant>>")
+        inner = F.array_distinct(F.flatten(F.transform(items, lambda item: F.coalesce(F.map_keys(item), F.array().cast("array<string>")))))
+        paths.append(F.transform(inner, lambda name: F.concat(F.lit(f"{holder}."), name)))
+    none = F.array().cast("array<string>")
+    return F.array_sort(F.array_intersect(F.concat(*[F.coalesce(p, none) for p in paths]), F.array(*map(F.lit, known))))
 
 
-def fingerprint(shape: Column) -> Column:
-    return F.xxhash64(shape)
+def fingerprint(paths: Column) -> Column:
+    return F.xxhash64(F.array_join(paths, "\n"))
 
 
 def with_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
-    """``records`` (a VARIANT column ``record`` and others) plus ``layout`` and ``turns``.
+    """``records`` (a VARIANT column ``record`` and others) plus ``layout`` and ``turns``, which replace any columns so named.
 
-    A record whose fingerprint no layout has gets a null layout and no turns.
+    Fields that no layout knows are ignored, and optional ones may be absent.
+    A record that still fits no layout stays, with a null layout and no turns.
     """
-    known = [(fingerprint(F.lit(x.shape)), x) for x in layouts]
-    seen = records.withColumn("__print", fingerprint(schema_shape(F.col("record"))))
+    known = sorted({p for x in layouts for p in x.fields + x.optional})
+    choices = []
+    for x in layouts:
+        for n in range(len(x.optional) + 1):
+            for some in combinations(x.optional, n):
+                choices.append((fingerprint(F.array(*map(F.lit, sorted(x.fields + some)))), x))
+    kept = [c for c in records.columns if c not in ("layout", "turns")]
+    seen = with_columns_once(records.select(*kept), {"__print": fingerprint(field_paths(F.col("record"), known))})
 
     def chosen(value, default: Column) -> Column:
-        return F.coalesce(reduce(lambda c, k: c.when(F.col("__print") == k[0], value(k[1])), known, F), default)
+        return F.coalesce(reduce(lambda c, k: c.when(F.col("__print") == k[0], value(k[1])), choices, F), default)
 
     return seen.select(
-        *records.columns,
+        *kept,
         chosen(lambda x: F.lit(x.name), F.lit(None).cast("string")).alias("layout"),
         chosen(lambda x: F.expr(x.turns).cast(TURNS), F.array().cast(TURNS)).alias("turns"),
     )
@@ -121,13 +146,18 @@ def _line(role: Column) -> Column:
     return F.replace(escaped(role), F.lit("\n"), F.lit(ESCAPE + "n"))
 
 
+def record_turns(records: DataFrame, key: str, order: str) -> DataFrame:
+    """Rows of (``key``, ``order``, ``place``, ``role``, ``text``) from ``with_turns``; ``place`` numbers the turns of one record."""
+    return records.select(key, order, F.posexplode("turns").alias("place", "__turn")).select(key, order, "place", "__turn.*")
+
+
 def format_conversations(turns: DataFrame, key: str, order: str, trained_role: str = "assistant") -> DataFrame:
-    """One row per conversation from rows of (``key``, ``order``, ``role``, ``text``).
+    """One row per conversation from rows of (``key``, ``order``, ``role``, ``text``), and ``place`` if one ``order`` has several turns.
 
     Columns: ``key``; ``formatted``, the whole templated text; ``loss_mask``,
     for each turn how many code points after the turn's start to ``skip`` and
     then to ``take`` as training targets (the trained role's texts only).
-    Turns stand by ``order``, ties by role and text; repeated rows stay. A
+    Turns stand by ``order`` and ``place``, ties by role and text; repeated rows stay. A
     long conversation is formatted in parts, which are then joined.
     """
     role, text = _line(F.col("role")), escaped(F.col("text"))
@@ -136,6 +166,7 @@ def format_conversations(turns: DataFrame, key: str, order: str, trained_role: s
     skip = F.when(trained, F.length(head)).otherwise(F.length(head) + F.length(text) + len(TURN_END))
     piece = F.struct(
         F.col(order).alias("at"),
+        (F.col("place") if "place" in turns.columns else F.lit(0)).alias("place"),
         F.concat(head, text, F.lit(TURN_END)).alias("piece"),
         F.struct(skip.alias("skip"), F.when(trained, F.length(text)).otherwise(0).alias("take")).alias("mask"),
     )
@@ -202,7 +233,7 @@ def format_turn_rows(rows: DataFrame) -> DataFrame:
     """Format a table of one row per turn (conv_id, turn, role, text) and report what the output holds."""
     fields = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     records = rows.select("conv_id", "turn", F.to_variant_object(fields).alias("record"))
-    turns = with_turns(records).select("conv_id", "turn", F.inline("turns"))
+    turns = record_turns(with_turns(records), "conv_id", "turn")
     return conversation_digests(format_conversations(turns, "conv_id", "turn"), "conv_id")
 
 

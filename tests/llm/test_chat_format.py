@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from basketflow.llm.chat_format import CONTROL_STRINGS, ESCAPE, LAYOUTS, escaped, format_conversations, format_turn_rows, unescaped, with_turns
+from basketflow.llm.chat_format import CONTROL_STRINGS, ESCAPE, LAYOUTS, escaped, format_conversations, format_turn_rows, record_turns, unescaped, with_turns
 
 # Made-up turns, some of them trying to forge control strings.
 HOSTILE = "".join(CONTROL_STRINGS) + f"{ESCAPE}0{ESCAPE}e <|turn<|turn|>|> \\ \n"
@@ -61,6 +61,38 @@ def test_layouts(spark):
     ]
 
 
+def test_real_records_differ_a_little(spark):
+    # Made-up records with fields that no layout knows, without optional ones, and with empty lists.
+    records = [
+        {"id": 7, "messages": [{"role": "user", "content": "a", "name": "x"}, {"role": "assistant", "content": "b", "tool": {"messages": []}}], "meta": {"role": [1]}},
+        {"messages": []},
+        {"messages": [{"role": "user"}]},
+        {"conversations": []},
+        {"instruction": "a", "output": "b", "source": None},
+        {"prompt": "a", "response": "b", "score": {"x": [1, {"y": 2}]}},
+        {"prompt": "a", "text": "b"},
+        {"messages": "no list"},
+        "text", None,
+    ]
+    df = spark.createDataFrame([(i, json.dumps(r), "old", "old") for i, r in enumerate(records)], "id int, js string, layout string, turns string")
+    got = with_turns(df.select("id", F.parse_json("js").alias("record"), "layout", "turns"))
+    assert got.columns == ["id", "record", "layout", "turns"]
+    rows = sorted(got.select("id", "layout", "turns").collect())
+    assert [r.layout for r in rows[:7]] == ["messages", "messages", "messages", "from_value", "instruction", "prompt_response", None]
+    assert [[tuple(t) for t in r.turns] for r in rows[:7]] == [
+        [("user", "a"), ("assistant", "b")], [], [("user", None)], [], [("user", "a"), ("assistant", "b")], [("user", "a"), ("assistant", "b")], [],
+    ]
+    assert len(rows) == len(records) and all(not r.turns for r in rows[6:])
+
+
+def test_turns_of_one_record_keep_their_order(spark):
+    said = [("user", "z"), ("assistant", "y"), ("user", "x"), ("assistant", "w"), ("system", "a")]
+    js = json.dumps({"messages": [{"role": r, "content": t} for r, t in said]})
+    df = spark.createDataFrame([(1, 0, js), (1, 1, js)], "conv_id long, turn long, js string").withColumn("record", F.parse_json("js"))
+    text = format_conversations(record_turns(with_turns(df), "conv_id", "turn"), "conv_id", "turn").first().formatted
+    assert text == "".join(f"<|turn|>{r}\n{t}<|end|>" for r, t in said * 2)
+
+
 def test_formatted_text(spark):
     rows = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "assistant", "b")], "conv_id long, turn long, role string, text string")
     row = format_conversations(rows, "conv_id", "turn").first()

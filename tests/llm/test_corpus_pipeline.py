@@ -39,3 +39,20 @@ def test_near_copies_from_four_fifths_on_go(spark, tmp_path):
     near = [f"new{i}" if i in (30, 80, 130, 180) else w for i, w in enumerate(words)]  # shares 180 of 220 shingles
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near))], "doc_id long, text string")
     assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).collect()] == [1]
+
+
+def test_one_row_for_each_text(spark, tmp_path):
+    """Reused and missing ids, repeated rows, and near copies under one id."""
+    a, b, c, d, e = (sentence(9_020 + i, 60) for i in range(5))
+    rows = [(1, a), (1, b), (2, a), (3, c), (3, c), (3, c), (None, d), (None, d), (None, e), (4, e), (5, None), (6, ""), (5, None)]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+    exact = corpus_pipeline.drop_copies(spark, docs, str(tmp_path))
+    assert sorted(exact.collect(), key=str) == sorted([(1, b, "en"), (2, a, "en"), (3, c, "en"), (None, d, "en"), (4, e, "en"), (6, "", "en")], key=str)
+    near = [(7, a), (7, b), (7, a + " more"), (None, b + " more"), (None, c)]
+    docs = spark.createDataFrame(near, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).collect()
+    assert len(left) == 3 and {t.removesuffix(" more") for _, t in left} == {a, b, c} and (7, b) in left
+    leaks = spark.createDataFrame([(1, b)], "item_id long, text string")
+    leaks.write.parquet(str(tmp_path / "benchmark.parquet"))
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert {t for _, t in left} == {a, a + " more", c}
