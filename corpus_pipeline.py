@@ -1,8 +1,11 @@
 """From raw documents to training data: filter, deduplicate, decontaminate, encode.
 
 Each stage takes (spark, docs, data folder) and works on all that the stage
-before it kept. All but the last return the columns of ``docs``. A document
-without an id cannot be named as a copy or a leak, and stays.
+before it kept. All but the last return the columns of ``docs``.
+
+Stages decide on rows, not on ids: a document that shares its id with another
+one, or has none, is judged by its own text. Of rows with equal texts one
+stays, also where their ids are equal too.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.llm import decontamination, exact_dedup, near_dedup, pieces, quality
+from basketflow.llm.joins import join_facts
 from basketflow.llm.storage import written
 from basketflow.sources.tables import read_table
 
@@ -18,8 +22,15 @@ from basketflow.sources.tables import read_table
 NEAR_COPY = 80
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` plus ``__row``, a key of the row's own from its id and text."""
+    return docs.withColumn("__row", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` but for those whose ``__row`` is among ``rows``."""
+    return _named(docs).join(rows.select("__row").distinct(), "__row", "left_anti").select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,18 +40,30 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of equal texts, the document with the largest id."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("NOT kept"))
+    """Of equal texts, the document with the largest id; of rows equal in both, any one."""
+    named = _named(docs).withColumn("__key", F.struct("doc_id", "__row"))
+    found = written(exact_dedup.exact_duplicates(named, "__key").select("__key.__row", "kept"), "copies")
+    repeated = written(found.where("kept").groupBy("__row").count().where("count > 1").select("__row"), "repeated-rows")
+    rest = _without(docs, found.where("NOT kept").select("__row").union(repeated))
+    if repeated.isEmpty():
+        return rest
+    once = _named(docs).join(repeated, "__row", "left_semi").dropDuplicates(["__row"])
+    return rest.union(once.select(*docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return _without(docs, near_dedup.near_duplicates(docs, similarity=NEAR_COPY).where("NOT kept"))
+    """Of each group of near-duplicates, the document with the smallest id."""
+    named = _named(docs)
+    groups = near_dedup.near_duplicates(named, "__row", similarity=NEAR_COPY).select("__row", "component_id")
+    groups = written(groups.join(named.select("__row", "doc_id"), "__row"), "near-copies")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"].alias("first"))
+    return _without(docs, join_facts(groups, first, "component_id").where("__row != first"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    return _without(docs, decontamination.benchmark_leaks(docs, read_table(spark, data_dir, "benchmark")))
+    named = _named(docs)
+    return _without(docs, decontamination.benchmark_leaks(named, read_table(spark, data_dir, "benchmark"), "__row"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
