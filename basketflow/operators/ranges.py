@@ -114,8 +114,8 @@ def elementary_intervals(ranges: DataFrame) -> DataFrame:
     """
     spark = ranges.sparkSession
     edges = (
-        ranges.select(F.col("ip_lo").alias("b"))
-        .unionByName(ranges.where(F.col("ip_hi") < MAX_IP).select((F.col("ip_hi") + 1).alias("b")))
+        ranges.select(F.explode(F.array(F.col("ip_lo"), F.col("ip_hi") + 1)).alias("b"))
+        .where(F.col("b") <= MAX_IP)
         .unionByName(spark.range(1 << CHUNK_BITS).select(_shl(F.col("id"), _CHUNK_SHIFT).alias("b")))
         .distinct()
     )
