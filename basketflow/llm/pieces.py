@@ -5,6 +5,10 @@ weight of every path to every position, and a backward pass draws one path in
 proportion to its weight. Draws depend only on the row's key and the place in
 the text, so a row gets the same pieces on any cluster and in any order. Both
 passes run over all words of many texts at once.
+
+A place that no piece crosses lies on every path, so long runs without spaces,
+as in Chinese or Japanese, are cut there without changing any draw. Long texts
+are encoded a slice at a time, each ending at such a place.
 """
 
 from __future__ import annotations
@@ -28,8 +32,10 @@ from basketflow.sources.tables import read_table
 MODEL = "piece_bpe_32k.model"
 
 SPACE, LITERAL = 0x2581, 0x110000
-#: Characters per lattice; a longer word is cut there.
-LONGEST_WORD = 48
+#: Longer words are first cut wherever no piece crosses.
+LONG_WORD = 48
+#: Characters per lattice. Only a run that pieces cross at every place, such as one letter repeated, can be longer; it is cut there.
+LONGEST_LATTICE = 1 << 12
 #: Characters segmented together.
 SLICE = 1 << 18
 #: Every edge is scaled by this per character, alike for all paths, which keeps sums near 1.
@@ -96,9 +102,33 @@ class Vocabulary:
         at[self.ids[at] == FREE] = -1
         return at
 
-    def decode(self, ids: list[int]) -> bytes:
+    def edges(self, chars: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces inside some words: where they begin, their sizes, ids (START for a character spelt in bytes) and weights.
+
+        ``left`` is the number of characters from each place to the end of its word.
+        """
+        at, hashes = np.arange(len(chars)), np.zeros(len(chars), dtype=np.uint64)
+        found = []
+        for size in range(1, min(self.longest, int(left.max())) + 1):
+            inside = left[at] >= size
+            at, hashes = at[inside], hashes[inside]
+            hashes = mixed(hashes * _CHAR + chars[at + size - 1] + np.uint64(1))
+            row = self.find(hashes)
+            known = row >= 0
+            ids = np.where(known, self.ids[row], START)
+            whole = ids >= 0
+            found.append((at[whole], np.full(int(whole.sum()), size), ids[whole], self.weights[row[whole]] * SCALE**size))
+            if size == 1:
+                spelt = at[~whole]
+                found.append((spelt, np.ones(len(spelt), dtype=np.int64), ids[~whole], np.full(len(spelt), self.byte_weight * SCALE)))
+            at, hashes = at[known], hashes[known]
+        begins, sizes, ids, weights = map(np.concatenate, zip(*found))
+        return begins, sizes, ids, weights
+
+    def decode(self, ids: np.ndarray) -> bytes:
         """The text that ``ids`` came from, without the space that encoding puts before it."""
-        return b"".join([self.surfaces[i] for i in ids])[1:]
+        parts = (ids[i : i + SLICE].tolist() for i in range(0, len(ids), SLICE))
+        return b"".join([b"".join([self.surfaces[i] for i in part]) for part in parts])[1:]
 
 
 def _growing_hashes(text: str) -> list[int]:
@@ -141,22 +171,7 @@ class Lattices:
         starts = np.cumsum(lengths) - lengths
         place = np.arange(n) - np.repeat(starts, lengths)
         left = np.repeat(lengths, lengths) - place  # characters to the end of the word
-        at, hashes = np.arange(n), np.zeros(n, dtype=np.uint64)
-        found = []
-        for size in range(1, min(vocabulary.longest, int(lengths.max())) + 1):
-            inside = left[at] >= size
-            at, hashes = at[inside], hashes[inside]
-            hashes = mixed(hashes * _CHAR + chars[at + size - 1] + np.uint64(1))
-            row = vocabulary.find(hashes)
-            known = row >= 0
-            ids = np.where(known, vocabulary.ids[row], START)
-            whole = ids >= 0
-            found.append((at[whole], np.full(int(whole.sum()), size), ids[whole], vocabulary.weights[row[whole]] * SCALE**size))
-            if size == 1:
-                spelt = at[~whole]
-                found.append((spelt, np.ones(len(spelt), dtype=np.int64), ids[~whole], np.full(len(spelt), vocabulary.byte_weight * SCALE)))
-            at, hashes = at[known], hashes[known]
-        begins, sizes, ids, weights = map(np.concatenate, zip(*found))
+        begins, sizes, ids, weights = vocabulary.edges(chars, left)
         ends = begins + sizes - 1
         order = np.argsort(place[ends] * n + ends, kind="stable")
         begins, ends, sizes, ids, weights = begins[order], ends[order], sizes[order], ids[order], weights[order]
@@ -166,7 +181,11 @@ class Lattices:
         # Forward: before[i] sums the weights of all paths from the word's start to just before i.
         before, shares = np.ones(n + 1), np.empty(len(ends))
         steps = np.searchsorted(place[reached], np.arange(int(lengths.max()) + 1))
-        for low, high in zip(steps[:-1], steps[1:]):
+        for step, (low, high) in enumerate(zip(steps[:-1], steps[1:])):
+            if step and step % LONG_WORD == 0:
+                # Sums would leave the range of floats: divide all that pieces can still reach by a power of two.
+                reach = reached[low:high] - np.arange(min(vocabulary.longest, step + 1))[:, None]
+                before[reach] = np.ldexp(before[reach], -np.frexp(before[reach[0]])[1])
             a, b = bounds[low], bounds[high]
             paths = before[begins[a:b]] * weights[a:b]
             total = np.add.reduceat(paths, nodes[low:high] - a)
@@ -207,23 +226,51 @@ def segment(vocabulary: Vocabulary, chars: np.ndarray, fresh: np.ndarray, draws:
     return np.flatnonzero(begins), ids[begins]
 
 
-def encode_texts(vocabulary: Vocabulary, texts: list[str], seeds: list[int]) -> list[np.ndarray]:
-    """The sampled piece ids of each text; an empty text has none."""
-    parts = [np.frombuffer((" " + t if t else "").encode("utf-32-le"), dtype=np.uint32) for t in texts]
+def _words(chars: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Marks the places where words begin; texts begin at ``firsts``."""
+    space, line = chars == SPACE, chars == 10
+    fresh = np.ones(len(chars), dtype=bool)
+    fresh[1:] = space[1:] & ~space[:-1] | line[1:] | line[:-1]
+    fresh[firsts] = True
+    return fresh
+
+
+def _cut_long_words(vocabulary: Vocabulary, chars: np.ndarray, fresh: np.ndarray) -> None:
+    """Mark further beginnings inside long words: each place that no piece crosses, and lattices of LONGEST_LATTICE at most."""
+    starts = np.flatnonzero(fresh)
+    lengths = np.diff(np.append(starts, len(chars)))
+    starts, lengths = starts[lengths > LONG_WORD], lengths[lengths > LONG_WORD]
+    if not len(starts):
+        return
+    ends = np.cumsum(lengths)
+    places = np.arange(ends[-1]) + np.repeat(starts - (ends - lengths), lengths)
+    begins, sizes, _, _ = vocabulary.edges(chars[places], np.repeat(ends, lengths) - np.arange(ends[-1]))
+    crossing = np.bincount(begins + 1, minlength=ends[-1] + 1) - np.bincount(begins + sizes, minlength=ends[-1] + 1)
+    fresh[places[np.cumsum(crossing)[:-1] == 0]] = True
+    starts = np.flatnonzero(fresh)
+    fresh |= (np.arange(len(chars)) - np.repeat(starts, np.diff(np.append(starts, len(chars))))) % LONGEST_LATTICE == 0
+
+
+def _sampled(vocabulary: Vocabulary, texts: list[str], seeds: list[int], first: int = 0, more: bool = False) -> tuple[list[np.ndarray], int]:
+    """The sampled piece ids of non-empty texts that are ``first`` characters into their documents, and the characters used.
+
+    With ``more`` to follow, the last characters are left for the next call
+    from the last place on that no piece crosses.
+    """
+    parts = [np.frombuffer(t.encode("utf-32-le"), dtype=np.uint32) for t in texts]
     sizes = np.array([len(p) for p in parts])
-    raw = np.concatenate(parts).astype(np.uint64) if len(parts) else np.zeros(0, dtype=np.uint64)
-    if not len(raw):
-        return [np.zeros(0, dtype=np.int32) for _ in texts]
+    raw = np.concatenate(parts).astype(np.uint64)
     firsts = np.cumsum(sizes) - sizes
     chars = np.where(raw == 32, SPACE, np.where(raw == SPACE, LITERAL, raw)).astype(np.uint64)
-    place = np.arange(len(raw)) - np.repeat(firsts, sizes)
+    fresh = _words(chars, firsts)
+    _cut_long_words(vocabulary, chars, fresh)
+    used = len(raw)
+    if more:
+        # Pieces that begin in the last characters may end beyond them.
+        used = int(np.flatnonzero(fresh[: used - vocabulary.longest])[-1])
+        raw, chars, fresh, sizes = raw[:used], chars[:used], fresh[:used], np.array([used])
+    place = np.arange(first, first + used) - np.repeat(firsts, sizes)
     draws = mixed(np.repeat(np.array(seeds, dtype=np.int64).view(np.uint64), sizes) + place.astype(np.uint64) * _PLACE)
-    space, line = chars == SPACE, chars == 10
-    fresh = np.ones(len(raw), dtype=bool)
-    fresh[1:] = space[1:] & ~space[:-1] | line[1:] | line[:-1]
-    fresh[firsts[sizes > 0]] = True
-    words = np.flatnonzero(fresh)
-    fresh |= (np.arange(len(raw)) - np.repeat(words, np.diff(np.append(words, len(raw))))) % LONGEST_WORD == 0
     at, ids = segment(vocabulary, chars, fresh, draws)
     spelt = np.flatnonzero(ids < 0)
     if len(spelt):
@@ -232,7 +279,30 @@ def encode_texts(vocabulary: Vocabulary, texts: list[str], seeds: list[int]) ->
         counts[spelt] = [len(s) for s in spellings]
         at, ids = np.repeat(at, counts), np.repeat(ids, counts)
         ids[ids < 0] = vocabulary.byte_ids[np.frombuffer(b"".join(spellings), dtype=np.uint8)]
-    return np.split(ids, np.searchsorted(at, firsts[1:]))
+    return np.split(ids, np.searchsorted(at, firsts[1:])), used
+
+
+def _sampled_slices(vocabulary: Vocabulary, text: str, seed: int) -> Iterator[np.ndarray]:
+    """The piece ids of one long text, a slice at a time."""
+    at = 0
+    while at < len(text):
+        (ids,), used = _sampled(vocabulary, [text[at : at + SLICE]], [seed], at, at + SLICE < len(text))
+        yield ids
+        at += used
+
+
+def encode_texts(vocabulary: Vocabulary, texts: list[str], seeds: list[int]) -> list[np.ndarray]:
+    """The sampled piece ids of each text; an empty text has none."""
+    found = [np.zeros(0, dtype=np.int32)] * len(texts)
+    short = [i for i, t in enumerate(texts) if 0 < len(t) < SLICE]
+    if short:
+        ids, _ = _sampled(vocabulary, [" " + texts[i] for i in short], [seeds[i] for i in short])
+        for i, x in zip(short, ids):
+            found[i] = x
+    for i, text in enumerate(texts):
+        if len(text) >= SLICE:
+            found[i] = np.concatenate(list(_sampled_slices(vocabulary, " " + text, seeds[i])))
+    return found
 
 
 def _slices(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
@@ -263,7 +333,7 @@ def encode(docs: DataFrame, key: str, text: str, model: str) -> DataFrame:
             for first, texts in _slices(batch.column(2)):
                 ids = encode_texts(vocabulary, texts, seeds[first : first + len(texts)])
                 offsets = np.cumsum([0] + [len(x) for x in ids]).astype(np.int32)
-                same = [vocabulary.decode(x.tolist()) == t.encode() for x, t in zip(ids, texts)]
+                same = [vocabulary.decode(x) == t.encode() for x, t in zip(ids, texts)]
                 pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids), pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pieces, pa.array(same)], names=["key", "pieces", "lossless"])
 
@@ -279,7 +349,7 @@ def decode(encoded: DataFrame, key: str, model: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = vocabulary_of(SparkFiles.get(name))
         for batch in batches:
-            texts = [vocabulary.decode(x.as_py() or []).decode() for x in batch.column(1)]
+            texts = [vocabulary.decode(x.values.to_numpy()).decode() if x.is_valid else "" for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["key", "text"])
 
     return encoded.select(F.col(key).alias("key"), "pieces").mapInArrow(run, "key long, text string").withColumnRenamed("key", key)

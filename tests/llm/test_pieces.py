@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from basketflow.llm import pieces
 from basketflow.llm.pieces import Vocabulary, decode, encode, encode_texts, model_path
 from tests.llm.odd_rows import documents, empty, sentence
 
@@ -55,3 +57,39 @@ def test_long_text_equals_its_parts(spark):
     alone = encode_texts(vocabulary, [text], [5])[0]
     together = encode_texts(vocabulary, ["other", text, ""], [1, 5, 2])
     assert np.array_equal(alone, together[1]) and len(together[2]) == 0
+
+
+# Made-up runs: one letter repeated, and Chinese characters without any space.
+LONG_RUNS = ["x" * 9_000, "".join(chr(0x4E00 + i * 7919 % 3000) if i % 5 else "的" for i in range(3_000)), sentence(2, 3_000)]
+
+
+@pytest.mark.parametrize("name, value", [("SLICE", 6_000), ("LONG_WORD", 20)])
+def test_cuts_change_no_draw(monkeypatch, name, value):
+    """A text gets the same pieces whether it is encoded whole or in slices, and wherever long words are cut."""
+    vocabulary = Vocabulary.load(model_path())
+    whole = encode_texts(vocabulary, LONG_RUNS, [1, 2, 3])
+    monkeypatch.setattr(pieces, name, value)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, encode_texts(vocabulary, LONG_RUNS, [1, 2, 3])))
+    assert [vocabulary.decode(x).decode() for x in whole] == LONG_RUNS
+
+
+def test_pieces_cross_any_place_in_a_long_word():
+    """Made-up word of 200 letters without a space: some draws must have a piece over its 48th letter."""
+    vocabulary = Vocabulary.load(model_path())
+    word = "internationale" * 14
+    crossed = 0
+    for ids in encode_texts(vocabulary, [word] * 50, list(range(50))):
+        ends = np.cumsum([len(vocabulary.surfaces[i]) for i in ids])
+        crossed += 48 not in ends
+    assert crossed
+
+
+def test_memory_does_not_grow_with_a_text():
+    vocabulary = Vocabulary.load(model_path())
+    text = sentence(3, 50_000) * 12
+    encode_texts(vocabulary, [text[:600_000]], [1])
+    tracemalloc.start()
+    ids = encode_texts(vocabulary, [text], [1])[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert vocabulary.decode(ids) == text.encode() and peak < 150_000_000
