@@ -18,7 +18,9 @@ def _stars(edges: DataFrame, larger: bool) -> DataFrame:
         around = edges.union(edges.select("low", "high")).toDF("node", "next")
     else:
         around = edges.toDF("node", "next")
-    least = around.groupBy("node").agg(F.min("next").alias("least"))
+    # Grouping leaves rows by node. Dealing them otherwise gives the joins a shuffle of their own on
+    # this side too, without which adaptive execution cannot split a node that has many links.
+    least = around.groupBy("node").agg(F.min("next").alias("least")).repartition(F.xxhash64("node"))
     if larger:
         least = least.select("node", F.least("node", "least").alias("least"))
         return around.where("next > node").join(least, "node").select(F.col("next").alias("high"), F.col("least").alias("low"))

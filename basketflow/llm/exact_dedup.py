@@ -71,7 +71,8 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     )
     recipes = written(chunk_recipes(digests), "recipes").withColumnsRenamed({"key": "k", "text_sha256": "s"})
     rows = digests.drop("chunks").join(recipes, F.col("key").eqNullSafe(F.col("k")) & (F.col("text_sha256") == F.col("s")))
-    groups = rows.groupBy("recipe").agg(F.max("key").alias("keep_id"), F.count("*").alias("group_size"))
+    # Stored, so that the join reads two plain shuffles and adaptive execution can split a recipe that many rows have.
+    groups = written(rows.groupBy("recipe").agg(F.max("key").alias("keep_id"), F.count("*").alias("group_size")), "recipe-groups")
     return rows.join(groups, "recipe").select(
         F.col("key").alias(key),
         "keep_id",

@@ -57,22 +57,22 @@ def word_grams(listed: str) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(*[F.col(listed)[i + j] for j in range(K)]))
 
 
-def wording_grams(spark: SparkSession) -> DataFrame:
-    """Each k-gram of each wording with its place: a fixed table of a few hundred rows."""
-    wordings = [(t, label, True) for t, label in PHRASES.items()] + [(t, label, False) for t, label in NOTICES.items()]
-    rows = F.array(
-        *[
-            F.struct(F.lit(i).alias("wording"), F.lit(label).alias("label"), F.lit(exact).alias("exact"), words(F.lit(text)).alias("words"))
-            for i, (text, label, exact) in enumerate(wordings)
-        ]
-    )
-    listed = spark.range(1, numPartitions=1).select(F.inline(rows))
+def known_wordings(spark: SparkSession) -> DataFrame:
+    """PHRASES and NOTICES as a table of ``wording``, ``label`` and ``exact``."""
+    listed = [(t, label, True) for t, label in PHRASES.items()] + [(t, label, False) for t, label in NOTICES.items()]
+    rows = [F.struct(F.lit(t).alias("wording"), F.lit(label).alias("label"), F.lit(exact).alias("exact")) for t, label, exact in listed]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+
+
+def wording_grams(wordings: DataFrame) -> DataFrame:
+    """Each k-gram of each wording with its place."""
+    listed = wordings.select(F.xxhash64("wording", "label", "exact").alias("wording"), "label", "exact", words(F.col("wording")).alias("words"))
     return listed.select(
         "wording", "label", "exact", (F.size("words") - (K - 1)).alias("grams"), F.posexplode(word_grams("words")).alias("at", "gram")
     )
 
 
-def license_spans(docs: DataFrame, key: str, text: str) -> DataFrame:
+def license_spans(docs: DataFrame, key: str, text: str, wordings: DataFrame | None = None) -> DataFrame:
     """Verified spans: ``key``, ``text_hash``, ``label``, ``exact``, ``start`` (first word) and ``coverage`` (0 to 1).
 
     A phrase must stand word for word, each place being a span of its own.
@@ -81,8 +81,10 @@ def license_spans(docs: DataFrame, key: str, text: str) -> DataFrame:
     grams = with_columns_once(read, {"words": words(F.col("text"))}).select(
         "key", "text_hash", F.posexplode(word_grams("words")).alias("place", "gram")
     )
+    # The known wordings have a few hundred k-grams; for a caller's table Spark picks the join by its size.
+    sought = F.broadcast(wording_grams(known_wordings(docs.sparkSession))) if wordings is None else wording_grams(wordings.select("wording", "label", "exact").distinct())
     votes = (
-        grams.join(F.broadcast(wording_grams(docs.sparkSession)), "gram")
+        grams.join(sought, "gram")
         .withColumn("diagonal", F.col("place") - F.col("at"))
         .groupBy("key", "text_hash", "wording", "label", "exact", "grams", "diagonal")
         .agg(F.collect_set("at").alias("places"))
@@ -104,16 +106,20 @@ def _listed(label: Column) -> Column:
     return F.array_join(F.array_sort(F.collect_set(label)), ",")
 
 
-def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", wordings: DataFrame | None = None) -> DataFrame:
     """One row per document: its word count, the phrases in it, and all license labels.
 
     ``n_base``, ``first_word`` and ``last_word`` are about the phrases alone
     (0 and null without any), ``labels`` adds those of longer notices, and
     ``score`` is the best coverage of any wording. A null text counts as empty.
+
+    ``wordings`` replaces ``known_wordings``: rows of ``wording`` (its text),
+    ``label`` and ``exact`` (a phrase that must stand word for word). Wordings
+    of fewer than K words are too short to be found.
     """
     base = F.when(F.col("exact"), F.col("start").cast("long"))
     found = (
-        license_spans(docs, key, text)
+        license_spans(docs, key, text, wordings)
         .groupBy("key", "text_hash")
         .agg(
             F.count(base).alias("n_base"),

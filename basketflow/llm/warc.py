@@ -128,9 +128,14 @@ def _skip(stream: io.BufferedIOBase, n: int) -> None:
         n -= got
 
 
+def storage_uri(path: str) -> str:
+    """``path`` as Arrow names it: Hadoop's connectors for S3 go by s3a and s3n, Arrow's by s3."""
+    return re.sub(r"^s3[an]://", "s3://", path)
+
+
 class WarcReader(DataSourceReader):
     def __init__(self, path: str, columns: list[str]) -> None:
-        self.path, self.columns, self.wanted = path, columns, []
+        self.path, self.columns, self.wanted = storage_uri(path), columns, []
 
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
         for f in filters:

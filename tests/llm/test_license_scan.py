@@ -40,3 +40,17 @@ def test_phrases_match_plain_search(spark):
 
 def test_empty_table(spark):
     assert scan_licenses(empty(spark)).collect() == []
+
+
+def test_wordings_of_the_caller(spark):
+    """Made-up terms, once word for word and once with small changes allowed."""
+    terms = "this data may be used for research at schools and universities only"
+    wordings = spark.createDataFrame(
+        [("Research use only", "research", True), (terms, "schools", False), (terms, "schools", False), ("too short", "never", True), (None, "none", True)],
+        "wording string, label string, exact boolean",
+    )
+    texts = ["For RESEARCH use only, research-use-only!", "Note: " + terms.replace("schools", "all schools"), "under the MIT license", "too short"]
+    got = {r.doc_id: r for r in scan_licenses(documents(spark, texts), wordings=wordings).collect()}
+    assert [got[100 + i].labels for i in range(4)] == ["research", "schools", "", ""]
+    assert (got[100].n_base, got[100].first_word, got[100].last_word) == (2, 1, 4)
+    assert got[101].n_base == 0 and got[101].score == 0.8  # 8 of 10 word triples
