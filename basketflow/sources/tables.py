@@ -17,6 +17,7 @@ PRODUCT_CATALOG = "product_catalog"
 ATTACHED_PARTITIONS = "attached_partitions"
 REPORT_SNAPSHOTS = "report_snapshots"
 GEO_RELEASE_LINES = "geo_release_lines"
+REPORT_VERSIONS = "report_versions"
 
 
 # Fixed schemas: reading never infers types, and no job is spent reading footers.
@@ -40,6 +41,10 @@ SCHEMAS = {
         "run_id BIGINT, engine STRING, report STRING, item STRING, measure DECIMAL(28,2), exported_at TIMESTAMP_NTZ"
     ),
     GEO_RELEASE_LINES: "file_name STRING, line_no BIGINT, value STRING",
+    REPORT_VERSIONS: (
+        "path STRING, report STRING, day STRING, version BIGINT, "
+        "started_at TIMESTAMP_NTZ, finished_at TIMESTAMP_NTZ, size_bytes BIGINT"
+    ),
 }
 
 
@@ -85,3 +90,8 @@ def report_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def geo_release_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of a newer release's block and place files: file_name, line_no, value."""
     return read_table(spark, data_dir, GEO_RELEASE_LINES)
+
+
+def report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directories of stored report versions, with the times their writes began and ended."""
+    return read_table(spark, data_dir, REPORT_VERSIONS)

@@ -20,6 +20,7 @@ PROJECT_TABLES = [
     "product_catalog",
     "attached_partitions",
     "report_snapshots",
+    "report_versions",
 ]
 
 
