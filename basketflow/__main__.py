@@ -25,7 +25,7 @@ from pyspark.sql import SparkSession
 from basketflow.plans import run
 from basketflow.streaming import events as streaming
 
-JOB_MODULES = ["purchases", "blocks", "event_log", "facts", "releases", "snapshots", "catalog", "generate", "streams"]
+JOB_MODULES = ["purchases", "clients", "sales", "blocks", "event_log", "facts", "releases", "retention", "snapshots", "catalog", "generate", "streams"]
 
 
 def _find_job(name: str):
