@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.network import OCTET_RE
 from basketflow.plans import sql_views as V
-from basketflow.session import new_work_dir
+from basketflow.session import own_session
 
 #: An address that no digit or dot touches; its first three octets are the group.
 ADDRESS = rf"(?<![0-9.])((?:{OCTET_RE}\.){{3}}){OCTET_RE}(?![0-9.])"
@@ -25,26 +25,41 @@ def anonymise_old_addresses(spark: SparkSession, table: str, keep_days: int = 7)
 
     The table has (value, file_path, ingest_time) by ``date_tag``, the landing
     day. Only old days that still hold a longer address are written again, in
-    place of their partitions; the files of all other days are not touched. A
-    run that broke off is finished by the next one.
+    place of their partitions; the files of all other days are not touched. The
+    old files stay until all new ones are complete, and a run that broke off is
+    finished by the next one.
     Returns every line.
     """
-    lines = spark.table(table)
-    latest = lines.agg(F.max(F.col("date_tag").try_cast("date"))).first()[0]
-    old = F.col("date_tag").try_cast("date") < F.date_sub(F.lit(latest).cast("date"), keep_days)
+    session = own_session(spark, {
+        # Replaces the partitions after the write, so the table itself can be read for it.
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # A task that reads small files of several days keeps a file open for each instead of sorting its lines.
+        "spark.sql.maxConcurrentOutputFileWriters": "32",
+    })
+    lines = session.table(table)
+    day = F.unix_date(F.col("date_tag").try_cast("date"))
+    old = day < _latest_day(session, table, day) - keep_days
     short = shortened_addresses("value")
     changed = lines.where(old & (F.col("value") != short)).select("date_tag").distinct()
-    days = [r[0] for r in changed.sort("date_tag").collect()]  # landing days
+    days = [r[0] for r in changed.collect()]  # landing days
     if days:
-        path = new_work_dir(spark, "shortened-lines")
-        lines.where(F.col("date_tag").isin(days)).select(short.alias("value"), *LINE[1:], "date_tag").write.parquet(path)
-        stored = spark.read.schema(lines.select(*LINE, "date_tag").schema).parquet(path)  # the table is read until here
-        for day in days:
-            statement = f"INSERT OVERWRITE {table} PARTITION (date_tag = :day) SELECT {', '.join(LINE)} FROM {{stored}} WHERE date_tag = :day"
-            spark.sql(statement, {"day": day}, stored=stored)
+        rewritten = lines.where(F.col("date_tag").isin(days)).select(short.alias("value"), *LINE[1:], "date_tag")
+        rewritten.write.mode("overwrite").insertInto(table)
+        spark.catalog.refreshTable(table)
     return spark.table(table).select(*LINE)
 
 
+def _latest_day(spark: SparkSession, table: str, day: Column) -> int:
+    """The largest ``day`` among ``table``'s lines, from the partition names; 0 if no line has one.
+
+    A partition may be empty, so the newest ones are tried until one has a line.
+    """
+    names = spark.sql(f"SHOW PARTITIONS {table}")
+    tags = names.select(F.url_decode(F.substring_index("partition", "=", -1)).alias("date_tag"))  # names are escaped
+    days = sorted({r[0] for r in tags.select(day).collect()} - {None}, reverse=True)
+    return next((d for d in days if not spark.table(table).where(day == d).isEmpty()), 0)
+
+
 # --- DuckDB statement of the result above (run by the test suite) ------------------------
 
 ANONYMISE_OLD_ADDRESSES_SQL = rf"""
